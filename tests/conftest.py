@@ -97,10 +97,14 @@ def _norm(v):
     return v
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], key_len: int, rel=1e-9, abs_tol=1e-6):
-    """Rows match one to one by their first ``key_len`` columns, numbers within tolerance."""
-    act = {tuple(_norm(v) for v in r[:key_len]): [_norm(v) for v in r] for r in actual}
-    exp = {tuple(_norm(v) for v in r[:key_len]): [_norm(v) for v in r] for r in expected}
+def assert_same_rows(actual: list[tuple], expected: list[tuple], key, rel=1e-9, abs_tol=1e-6):
+    """Rows match one to one by their key columns, numbers within tolerance.
+
+    ``key`` is a number of leading columns or a sequence of column positions.
+    """
+    idx = list(range(key)) if isinstance(key, int) else list(key)
+    act = {tuple(_norm(r[i]) for i in idx): [_norm(v) for v in r] for r in actual}
+    exp = {tuple(_norm(r[i]) for i in idx): [_norm(v) for v in r] for r in expected}
     assert len(act) == len(actual), "duplicate keys in the result"
     missing = sorted(set(exp) - set(act), key=repr)[:5]
     extra = sorted(set(act) - set(exp), key=repr)[:5]

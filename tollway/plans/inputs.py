@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.filters import ENTRY_STATION, paid_truck_trips, paid_weight_trips
-from ..operators.pricing import SENTINEL, repriced_trips
+from ..operators.pricing import SENTINEL, attach_distance, repriced_trips
 from ..sources import tables
 from ..sources.distances import build_distance_table
 from ..sources.exit_log import ALL, read_logs
@@ -42,3 +42,10 @@ def priced_truck_trips(
 ) -> DataFrame:
     """Paid truck trips with distance, rate and class fee."""
     return repriced_trips(truck_trips(spark, root, entry_guard, channel), distances(spark, root), rates, missing)
+
+
+def located_truck_trips(
+    spark: SparkSession, root: str, entry_guard: str = ENTRY_STATION, missing: str = SENTINEL
+) -> DataFrame:
+    """Paid truck trips with their route distance, not yet priced."""
+    return attach_distance(truck_trips(spark, root, entry_guard), distances(spark, root), missing)
