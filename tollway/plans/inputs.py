@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.filters import ENTRY_STATION, paid_truck_trips, paid_weight_trips
@@ -19,7 +20,13 @@ def logs(spark: SparkSession, root: str, channel: str = ALL, keep_line: bool = F
 
 
 def distances(spark: SparkSession, root: str) -> DataFrame:
-    return build_distance_table(tables.distance_lines(spark, root))
+    """The distance table, kept in memory after its first use.
+
+    It is a small dimension (one row per directed station pair) that every
+    repricing report joins; caching it spares each report a parse of the
+    distance file. Its size does not grow with the trips.
+    """
+    return build_distance_table(tables.distance_lines(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def weight_trips(spark: SparkSession, root: str, channel: str = ALL) -> DataFrame:
