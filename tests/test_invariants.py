@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
 from tollway.operators.filters import ENTRY_STATION
-from tollway.plans import inputs, reports, sensitivity
+from tollway.plans import comparison, inputs, reports, sensitivity
 from tollway.plans.sensitivity import potential_loss_report, sweep_scenarios
 from tollway.sources import tables
 from tollway.sources.tariffs import DEFAULT_RATES
@@ -65,3 +65,28 @@ def test_scenarios_share_one_scan(spark, sf0001):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert text.split("== Initial Plan ==")[0].count("exit_log_lines.parquet") == 1
+
+
+def test_lowest_tier_default_column_is_the_daily_class_report(spark, sf001):
+    daily = {(p, c): r for p, c, r in spark_rows(reports.all_daily_by_class(spark, sf001))}
+    side_by_side = comparison.lowest_tier_daily_by_class(spark, sf001).collect()
+    assert {(r.period, r.vehicle_class) for r in side_by_side} == set(daily)
+    for r in side_by_side:
+        assert abs(r.default_revenue - daily[(r.period, r.vehicle_class)]) < 1e-6
+        assert abs(r.delta - (r.lowest_tier_revenue - r.default_revenue)) < 1e-6
+
+
+def test_route_losses_add_up_to_the_daily_loss(spark, sf001):
+    daily = sensitivity.potential_loss(spark, sf001).collect()
+    routes = sensitivity.route_potential_loss(spark, sf001).collect()
+    assert sum(r.trips for r in routes) == sum(r.trips for r in daily)
+    assert abs(sum(r.toll_at_risk for r in routes) - sum(r.toll_at_risk for r in daily)) < 1e-6
+
+
+def test_months_of_retained_revenue_add_up_from_days(spark, sf001):
+    months = defaultdict(float)
+    for period, cls, revenue in spark_rows(sensitivity.retained_revenue(spark, sf001)):
+        months[(period[:7], cls)] += revenue
+    monthly = {(p, c): r for p, c, r in spark_rows(sensitivity.monthly_retained_revenue(spark, sf001))}
+    assert set(months) == set(monthly)
+    assert all(abs(months[k] - monthly[k]) < 1e-6 for k in monthly)

@@ -12,6 +12,13 @@ CASES = {
     **{name: (getattr(reports, name), reports.REPORT_SQL[name], 2) for name in reports.PRESETS},
     "retained_revenue": (sensitivity.retained_revenue, sensitivity.RETAINED_REVENUE_SQL, 2),
     "potential_loss": (sensitivity.potential_loss, sensitivity.POTENTIAL_LOSS_SQL, 2),
+    "monthly_retained_revenue": (sensitivity.monthly_retained_revenue, sensitivity.MONTHLY_RETAINED_REVENUE_SQL, 2),
+    "route_potential_loss": (sensitivity.route_potential_loss, sensitivity.ROUTE_POTENTIAL_LOSS_SQL, 3),
+    "lowest_tier_daily_by_class": (
+        comparison.lowest_tier_daily_by_class,
+        comparison.LOWEST_TIER_DAILY_BY_CLASS_SQL,
+        2,
+    ),
     "scenario_sweep": (sensitivity.scenario_sweep, sensitivity.SCENARIO_SWEEP_SQL, (0, 3, 4)),
     "tolerance_curve": (sensitivity.tolerance_curve, sensitivity.TOLERANCE_CURVE_SQL, 3),
     "tolerance_for_loss_budget": (sensitivity.tolerance_for_loss_budget, sensitivity.TOLERANCE_FOR_LOSS_BUDGET_SQL, 1),
@@ -66,7 +73,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["all_daily_by_class", "line_validation_report", "duplicate_line_report", "word_count",
-                                  "quarantine_bad_lines", "scenario_sweep", "toll_anomaly_flags", "late_line_report"])
+                                  "quarantine_bad_lines", "scenario_sweep", "toll_anomaly_flags", "late_line_report",
+                                  "route_potential_loss", "lowest_tier_daily_by_class"])
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     query, sql, key = CASES[name]
     assert_same_rows(spark_rows(query(spark, odd)), duck_rows(odd, sql), key)

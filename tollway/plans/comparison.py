@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import FEE_UNIT, TOLL_UNIT, fee_total, toll_total
+from ..functions.money import FEE_UNIT, TOLL_UNIT, fee_total, fee_units, metre_units, toll_total
 from ..functions.timekeys import DAY, MONTH, period_key
 from ..operators.filters import ENTRY_AUX, ENTRY_STATION
 from ..operators.pricing import DROP, SENTINEL, flag_over_tolerance
 from ..session import sized_broadcast
-from ..sources.tariffs import DEFAULT_RATES, DEFAULT_TOLERANCE, rate_of
+from ..sources.tariffs import DEFAULT_RATES, DEFAULT_TOLERANCE, LOWEST_TIER_RATES, rate_of, rate_units_column
 from . import inputs
 from .reports import REPORT_KEYS, sum_by_period
-from .sql_blocks import ALL_LOGS, truck_trips, with_ctes
+from .sql_blocks import ALL_LOGS, LOWEST_TIER_TARIFF, truck_trips, with_ctes
 
 # Fee units per toll unit: fees count 1e-8 yuan, tolls 1e-4 yuan.
 _TOLL_TO_FEE = FEE_UNIT // TOLL_UNIT
@@ -60,6 +60,42 @@ def compare_pricing(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy(*REPORT_KEYS)
 
 
+def tariff_comparison(trips: DataFrame, grain: str, rates, other_rates) -> DataFrame:
+    """Class revenue of the same trips under two tariffs per (period, class): trips, both revenues, their difference.
+
+    ``trips`` carry ``class_code`` and ``distance_m``; each trip is priced under
+    both tariffs in the map stage, so one shuffle of partial sums serves both.
+    """
+    metres = metre_units(F.col("distance_m"))
+    code = F.col("class_code")
+    priced = trips.select(
+        period_key(F.col("exit_time"), grain).alias("period"),
+        "vehicle_class",
+        fee_units(rate_units_column(code, rates), metres).alias("_base"),
+        fee_units(rate_units_column(code, other_rates), metres).alias("_other"),
+    )
+    sums = priced.groupBy(*REPORT_KEYS).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("_base").alias("_base"), F.sum("_other").alias("_other")
+    )
+    return sums.select(
+        *REPORT_KEYS,
+        "trips",
+        fee_total(F.col("_base")).alias("default_revenue"),
+        fee_total(F.col("_other")).alias("lowest_tier_revenue"),
+        fee_total(F.col("_other") - F.col("_base")).alias("delta"),
+    ).orderBy(*REPORT_KEYS)
+
+
+def lowest_tier_daily_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Daily truck revenue per class under the lowest tier of the alternative tariff, beside the default tariff.
+
+    Uses the trips of the daily class report over all logs, so the default
+    column equals that report's revenue.
+    """
+    trips = inputs.located_truck_trips(spark, root, ENTRY_AUX)
+    return tariff_comparison(trips, DAY, DEFAULT_RATES, LOWEST_TIER_RATES)
+
+
 ROUTE_KEYS = ["entry_station", "exit_station"]
 
 
@@ -292,3 +328,11 @@ TOLL_RATE_MODEL_SQL = _GUARD4 + """
 SELECT class_code, COUNT(*) AS trips, regr_intercept(toll_value, metres / 1000) AS intercept,
        regr_slope(toll_value, metres / 1000) AS slope, regr_r2(toll_value, metres / 1000) AS r2
 FROM priced WHERE matched AND metres > 0 GROUP BY 1 HAVING COUNT(DISTINCT metres) >= 2"""
+
+# Reference SQL: daily class revenue under the default and the lowest-tier tariff.
+LOWEST_TIER_DAILY_BY_CLASS_SQL = _GUARD3 + "," + LOWEST_TIER_TARIFF + """
+SELECT substring(p.exit_time, 1, 10) AS period, p.vehicle_class, COUNT(*) AS trips,
+       CAST(SUM(p.fee_dec) AS DOUBLE) AS default_revenue,
+       CAST(SUM(CAST(l.rate AS DECIMAL(18,4)) * CAST(p.metres AS DECIMAL(18,1)) * 0.001) AS DOUBLE) AS lowest_tier_revenue,
+       CAST(SUM(CAST(l.rate AS DECIMAL(18,4)) * CAST(p.metres AS DECIMAL(18,1)) * 0.001) - SUM(p.fee_dec) AS DOUBLE) AS delta
+FROM priced p JOIN lowest_tier l ON p.class_code = l.class_code GROUP BY 1, 2"""

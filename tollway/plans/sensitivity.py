@@ -74,6 +74,39 @@ def potential_loss(spark: SparkSession, root: str) -> DataFrame:
     return potential_loss_report(trips, DEFAULT_TOLERANCE)
 
 
+def monthly_retained_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly class revenue per class when trips over tolerance 0.25 under the default tariff pay nothing.
+
+    The same trips as the daily retained revenue, summed per month instead of per day.
+    """
+    trips = inputs.priced_truck_trips(spark, root, ENTRY_AUX)
+    return retained_revenue_report(trips, DEFAULT_TOLERANCE, MONTH)
+
+
+def route_loss_report(trips: DataFrame, tolerance: float) -> DataFrame:
+    """Recorded toll and count of over-tolerance trips per (entry, exit, class); routes with none are absent.
+
+    Partial sums per task come before the shuffle on the route key, so a route
+    carrying a large share of all trips sends one row per task, not its trips.
+    """
+    flagged = flag_over_tolerance(trips, validate_tolerance(tolerance))
+    return (
+        flagged.where(F.col("over_tolerance"))
+        .groupBy("entry_station", "exit_station", "vehicle_class")
+        .agg(F.count(F.lit(1)).alias("trips"), toll_total(F.sum("toll_units")).alias("toll_at_risk"))
+        .orderBy(F.col("toll_at_risk").desc(), "entry_station", "exit_station", "vehicle_class")
+    )
+
+
+def route_potential_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Toll and trips at risk per route and truck class, for tolerance 0.25 under the default tariff.
+
+    Breaks the daily potential loss down by route, to show which routes carry the risk.
+    """
+    trips = inputs.priced_truck_trips(spark, root, ENTRY_AUX)
+    return route_loss_report(trips, DEFAULT_TOLERANCE)
+
+
 def sweep_scenarios(trips: DataFrame, scenarios: DataFrame, grain: str = DAY) -> DataFrame:
     """Class, retained and at-risk revenue for every scenario, from one pass over distance-matched trips.
 
@@ -220,6 +253,17 @@ POTENTIAL_LOSS_SQL = _GUARD3 + """
 SELECT substring(exit_time, 1, 10) AS period, vehicle_class, SUM(toll_value) AS toll_at_risk, COUNT(*) AS trips
 FROM priced WHERE fee > toll_value * (1 + CAST(0.25 AS DOUBLE)) GROUP BY 1, 2"""
 
+# Reference SQL: monthly class revenue without over-tolerance trips, c = 0.25.
+MONTHLY_RETAINED_REVENUE_SQL = _GUARD3 + """
+SELECT substring(exit_time, 1, 7) AS period, vehicle_class,
+       CAST(SUM(CASE WHEN fee > toll_value * (1 + CAST(0.25 AS DOUBLE)) THEN 0 ELSE fee_dec END) AS DOUBLE) AS revenue
+FROM priced GROUP BY 1, 2"""
+
+# Reference SQL: toll and trips over tolerance 0.25 per route and class.
+ROUTE_POTENTIAL_LOSS_SQL = _GUARD3 + """
+SELECT entry_station, exit_station, vehicle_class, COUNT(*) AS trips, SUM(toll_value) AS toll_at_risk
+FROM priced WHERE fee > toll_value * (1 + CAST(0.25 AS DOUBLE)) GROUP BY 1, 2, 3"""
+
 # Reference SQL: every scenario of the scenario table.
 SCENARIO_SWEEP_SQL = _GUARD3 + """,
 rates AS (

@@ -72,6 +72,11 @@ DEFAULT_TARIFF = """
 tariff AS (SELECT * FROM (VALUES (11, 0.5), (12, 1.0), (13, 1.5), (14, 1.8), (15, 2.0)) AS t(class_code, rate))"""
 
 
+# Lowest tier of the alternative tariff, yuan per km for truck classes 11 to 15.
+LOWEST_TIER_TARIFF = """
+lowest_tier AS (SELECT * FROM (VALUES (11, 0.52), (12, 1.22), (13, 2.1), (14, 2.62), (15, 3.32)) AS t(class_code, rate))"""
+
+
 def truck_trips(guard: str) -> str:
     """Paid truck trips 11-15 priced by the default tariff, -1 m without a distance."""
     return paid(guard) + "," + DISTANCES + "," + DEFAULT_TARIFF + """,
