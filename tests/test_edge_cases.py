@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
 from tests.fixtures import CASH_FILE, ELECTRONIC_FILE, distance_frame, header_lines, log_frame, render, trip_line
-from tollway.functions.money import over_tolerance
+from tollway.functions.money import exact_sum, over_tolerance
 from tollway.operators.filters import ENTRY_STATION, line_reason, paid_truck_trips, paid_weight_trips
 from tollway.plans.reports import PRESETS, revenue_report
 from tollway.sources.distances import build_distance_table
@@ -159,3 +161,11 @@ def test_empty_input_gives_empty_reports(spark):
 def test_render_places_fields():
     line = render({"toll": "5"}, 83).split(",")
     assert len(line) == 83 and line[23] == "5"
+
+
+def test_exact_sum_survives_totals_beyond_the_long_range(spark):
+    big = (1 << 62) + 12345
+    values = [("a", big), ("a", big), ("a", big), ("a", -7), ("b", -(1 << 40) - 3), ("b", 5), ("c", None)]
+    df = spark.createDataFrame(values, "k string, v long")
+    got = {r.k: r.total for r in df.groupBy("k").agg(exact_sum("v").alias("total")).collect()}
+    assert got == {"a": Decimal(3 * big - 7), "b": Decimal(-(1 << 40) + 2), "c": None}

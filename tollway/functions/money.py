@@ -1,10 +1,9 @@
 """Exact money arithmetic for tolls and class fees.
 
 Summing doubles gives totals that depend on partition order. Tolls and fees are
-therefore carried as exact integer units in a ``long`` and summed there, which
-is as fast as a double sum and repeatable on any cluster layout; only the final
-total is turned back into a double. Spark's ANSI mode raises on a long overflow
-instead of wrapping, so an out-of-range total fails loudly.
+therefore carried as exact integer units in a ``long`` per trip and summed with
+:func:`exact_sum`, which is repeatable on any cluster layout and cannot overflow
+for any realistic group; only the final total is turned back into a double.
 
 * tolls are counted in 1e-4 yuan (``TOLL_UNIT``);
 * rates are counted in 1e-4 yuan per km (``RATE_UNIT``);
@@ -69,3 +68,24 @@ def rate_units_of(rate: float) -> int:
     if abs(units - rate * RATE_UNIT) > 1e-6:
         raise ValueError(f"rate {rate!r} has more than four decimals")
     return int(units)
+
+
+# Unit amounts are summed in two long halves split at this bit.
+_LOW_BITS = 20
+_LOW_MASK = (1 << _LOW_BITS) - 1
+
+
+def exact_sum(units: Column | str) -> Column:
+    """Exact aggregate sum of a ``long`` unit column, as DECIMAL(38,0).
+
+    A fee of a few thousand yuan is already 1e11 units, so one long sum over a
+    busy month of a large network could overflow. Each value is split into
+    ``value >> 20`` and ``value & (2^20 - 1)`` (floor division and remainder,
+    negatives included); both are summed as longs, which stays exact for groups
+    of up to about 8e12 rows, and the halves are recombined in decimal. The two
+    long sums keep the fast, partial-then-final hash aggregate.
+    """
+    value = F.col(units) if isinstance(units, str) else units
+    high = F.sum(F.shiftright(value, _LOW_BITS)).cast("decimal(38,0)")
+    low = F.sum(value.bitwiseAND(F.lit(_LOW_MASK))).cast("decimal(38,0)")
+    return high * F.lit(1 << _LOW_BITS).cast("decimal(38,0)") + low

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import FEE_UNIT, TOLL_UNIT, fee_total, fee_units, metre_units, toll_total
+from ..functions.money import FEE_UNIT, TOLL_UNIT, exact_sum, fee_total, fee_units, metre_units, toll_total
 from ..functions.timekeys import DAY, MONTH, period_key
 from ..operators.filters import ENTRY_AUX, ENTRY_STATION
 from ..operators.pricing import DROP, SENTINEL, flag_over_tolerance
@@ -38,8 +38,8 @@ def _delta_units() -> F.Column:
 def both_revenues(trips: DataFrame, keys: list) -> DataFrame:
     """Recorded toll, class fee, their difference and trip counts per ``keys``."""
     return trips.groupBy(*keys).agg(
-        F.sum("toll_units").alias("toll_units_sum"),
-        F.sum("fee_units").alias("fee_units_sum"),
+        exact_sum("toll_units").alias("toll_units_sum"),
+        exact_sum("fee_units").alias("fee_units_sum"),
         F.count(F.lit(1)).alias("trips"),
         F.count_if(~F.col("matched")).alias("unmatched_trips"),
     )
@@ -75,7 +75,7 @@ def tariff_comparison(trips: DataFrame, grain: str, rates, other_rates) -> DataF
         fee_units(rate_units_column(code, other_rates), metres).alias("_other"),
     )
     sums = priced.groupBy(*REPORT_KEYS).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("_base").alias("_base"), F.sum("_other").alias("_other")
+        F.count(F.lit(1)).alias("trips"), exact_sum("_base").alias("_base"), exact_sum("_other").alias("_other")
     )
     return sums.select(
         *REPORT_KEYS,
@@ -144,8 +144,8 @@ def neutral_rates(trips: DataFrame) -> DataFrame:
     metres_units = F.round(F.col("distance_m") * 10).cast("long")
     sums = trips.groupBy(F.col("class_code").cast("int").alias("class_code")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("toll_units").alias("toll_units_sum"),
-        F.sum(metres_units).alias("decimetres"),
+        exact_sum("toll_units").alias("toll_units_sum"),
+        exact_sum(metres_units).alias("decimetres"),
     )
     total_km = F.col("decimetres").cast("double") / F.lit(10_000.0)
     total_toll = toll_total(F.col("toll_units_sum"))
@@ -169,7 +169,7 @@ def routes_without_distance(trips: DataFrame, distances: DataFrame) -> DataFrame
     """Routes of trips with no exact distance pair, with trips, toll and whether the reverse pair exists."""
     unmatched = trips.where(~F.col("matched"))
     sums = unmatched.groupBy(*ROUTE_KEYS).agg(
-        F.count(F.lit(1)).alias("trips"), toll_total(F.sum("toll_units")).alias("toll")
+        F.count(F.lit(1)).alias("trips"), toll_total(exact_sum("toll_units")).alias("toll")
     )
     reverse = distances.select(
         F.col("dest").alias("entry_station"), F.col("origin").alias("exit_station"), F.lit(True).alias("_rev")
@@ -231,8 +231,8 @@ def length_bands(trips: DataFrame) -> DataFrame:
     band = (F.floor(F.col("distance_m") / F.lit(float(BAND_METRES))) * 50).cast("int")
     return trips.groupBy(F.col("class_code").cast("int").alias("class_code"), band.alias("band_km")).agg(
         F.count(F.lit(1)).alias("trips"),
-        toll_total(F.sum("toll_units")).alias("toll"),
-        fee_total(F.sum("fee_units")).alias("fee"),
+        toll_total(exact_sum("toll_units")).alias("toll"),
+        fee_total(exact_sum("fee_units")).alias("fee"),
     )
 
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import fee_total, toll_total
+from ..functions.money import exact_sum, fee_total, toll_total
 from ..functions.timekeys import DAY, MONTH, period_key
 from ..operators.filters import ENTRY_AUX, ENTRY_STATION, paid_truck_trips, paid_weight_trips
 from ..operators.pricing import SENTINEL, repriced_trips
@@ -65,7 +65,7 @@ PRESETS = {
 def sum_by_period(trips: DataFrame, grain: str, amount: str, total) -> DataFrame:
     """Sum an exact money column by (period, raw class text); periods without trips have no row."""
     return trips.groupBy(period_key(F.col("exit_time"), grain).alias("period"), "vehicle_class").agg(
-        total(F.sum(amount)).alias("revenue")
+        total(exact_sum(amount)).alias("revenue")
     )
 
 

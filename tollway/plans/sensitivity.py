@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import fee_double, fee_total, fee_units, metre_units, over_tolerance, toll_total
+from ..functions.money import exact_sum, fee_double, fee_total, fee_units, metre_units, over_tolerance, toll_total
 from ..functions.timekeys import DAY, MONTH, period_key
 from ..operators.filters import ENTRY_AUX, ENTRY_STATION
 from ..operators.pricing import DROP, SENTINEL, flag_over_tolerance
@@ -46,7 +46,7 @@ def retained_revenue_report(trips: DataFrame, tolerance: float, grain: str = DAY
     kept = F.when(F.col("over_tolerance"), F.lit(0)).otherwise(F.col("fee_units"))
     return (
         flagged.groupBy(period_key(F.col("exit_time"), grain).alias("period"), "vehicle_class")
-        .agg(fee_total(F.sum(kept)).alias("revenue"))
+        .agg(fee_total(exact_sum(kept)).alias("revenue"))
         .orderBy(*REPORT_KEYS)
     )
 
@@ -57,7 +57,7 @@ def potential_loss_report(trips: DataFrame, tolerance: float, grain: str = DAY)
     return (
         flagged.where(F.col("over_tolerance"))
         .groupBy(period_key(F.col("exit_time"), grain).alias("period"), "vehicle_class")
-        .agg(toll_total(F.sum("toll_units")).alias("toll_at_risk"), F.count(F.lit(1)).alias("trips"))
+        .agg(toll_total(exact_sum("toll_units")).alias("toll_at_risk"), F.count(F.lit(1)).alias("trips"))
         .orderBy(*REPORT_KEYS)
     )
 
@@ -93,7 +93,7 @@ def route_loss_report(trips: DataFrame, tolerance: float) -> DataFrame:
     return (
         flagged.where(F.col("over_tolerance"))
         .groupBy("entry_station", "exit_station", "vehicle_class")
-        .agg(F.count(F.lit(1)).alias("trips"), toll_total(F.sum("toll_units")).alias("toll_at_risk"))
+        .agg(F.count(F.lit(1)).alias("trips"), toll_total(exact_sum("toll_units")).alias("toll_at_risk"))
         .orderBy(F.col("toll_at_risk").desc(), "entry_station", "exit_station", "vehicle_class")
     )
 
@@ -129,9 +129,9 @@ def sweep_scenarios(trips: DataFrame, scenarios: DataFrame, grain: str = DAY) ->
         over.alias("over"),
     )
     return scored.groupBy("scenario_id", "tariff_id", "tolerance", "period", "vehicle_class").agg(
-        fee_total(F.sum("fee_units")).alias("class_revenue"),
-        fee_total(F.sum(F.when(F.col("over"), F.lit(0)).otherwise(F.col("fee_units")))).alias("retained_revenue"),
-        toll_total(F.sum(F.when(F.col("over"), F.col("toll_units")).otherwise(F.lit(0)))).alias("toll_at_risk"),
+        fee_total(exact_sum("fee_units")).alias("class_revenue"),
+        fee_total(exact_sum(F.when(F.col("over"), F.lit(0)).otherwise(F.col("fee_units")))).alias("retained_revenue"),
+        toll_total(exact_sum(F.when(F.col("over"), F.col("toll_units")).otherwise(F.lit(0)))).alias("toll_at_risk"),
         F.count_if(F.col("over")).alias("trips_at_risk"),
     )
 
@@ -157,7 +157,7 @@ def risk_curve(trips: DataFrame, tolerances: Sequence[float], grain: str = MONTH
     )
     levels = trips.groupBy(
         period_key(F.col("exit_time"), grain).alias("period"), "vehicle_class", over_count.alias("k")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("toll_units").alias("units"))
+    ).agg(F.count(F.lit(1)).alias("n"), exact_sum("toll_units").alias("units"))
     steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("tolerance")) for i, c in enumerate(grid)])
     spread = levels.select("period", "vehicle_class", "k", "n", "units", F.inline(steps))
     at_risk = F.col("i") < F.col("k")
@@ -183,7 +183,7 @@ def budget_tolerance(trips: DataFrame, budget_share: float = LOSS_BUDGET) -> Dat
     """
     excess = (F.col("fee") / F.col("toll_value")) - F.lit(1.0)
     levels = trips.groupBy("class_code", excess.alias("excess")).agg(
-        F.sum("toll_units").alias("units"), F.count(F.lit(1)).alias("n")
+        exact_sum("toll_units").alias("units"), F.count(F.lit(1)).alias("n")
     )
     by_class = Window.partitionBy("class_code")
     from_top = by_class.orderBy(F.col("excess").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import fee_total, toll_total
+from ..functions.money import exact_sum, fee_total, toll_total
 from ..functions.timekeys import DAY, period_date, period_key
 from ..operators.filters import ENTRY_AUX
 from . import inputs
@@ -23,7 +23,7 @@ REPORT_KEYS = ["period", "vehicle_class"]
 def daily_units(trips: DataFrame, amount: str) -> DataFrame:
     """Exact sum of ``amount`` per (day, class), with the day as a DATE (null when not a valid date)."""
     sums = trips.groupBy(period_key(F.col("exit_time"), DAY).alias("period"), "vehicle_class").agg(
-        F.sum(amount).alias("units")
+        exact_sum(amount).alias("units")
     )
     return sums.withColumn("day", period_date(F.col("period")))
 

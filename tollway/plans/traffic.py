@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.fields import as_double, non_empty
-from ..functions.money import toll_total
+from ..functions.money import exact_sum, toll_total
 from ..functions.timekeys import DAY, MONTH, exit_hour, period_key
 from ..sources.exit_log import CASH, ELECTRONIC
 from . import inputs
@@ -24,8 +24,8 @@ TOP_ROUTES = 100
 
 def channel_share(trips: DataFrame) -> DataFrame:
     """Daily recorded toll per channel and the electronic share of it."""
-    cash = F.sum(F.when(F.col("channel") == CASH, F.col("toll_units")).otherwise(F.lit(0)))
-    elec = F.sum(F.when(F.col("channel") == ELECTRONIC, F.col("toll_units")).otherwise(F.lit(0)))
+    cash = exact_sum(F.when(F.col("channel") == CASH, F.col("toll_units")).otherwise(F.lit(0)))
+    elec = exact_sum(F.when(F.col("channel") == ELECTRONIC, F.col("toll_units")).otherwise(F.lit(0)))
     sums = trips.groupBy(period_key(F.col("exit_time"), DAY).alias("period")).agg(
         cash.alias("cash_units"), elec.alias("elec_units")
     )
@@ -65,7 +65,7 @@ def class_mix_daily(spark: SparkSession, root: str) -> DataFrame:
 def station_daily(trips: DataFrame) -> DataFrame:
     """Trips and recorded toll per (day, exit station)."""
     return trips.groupBy(period_key(F.col("exit_time"), DAY).alias("period"), "exit_station").agg(
-        F.count(F.lit(1)).alias("trips"), toll_total(F.sum("toll_units")).alias("revenue")
+        F.count(F.lit(1)).alias("trips"), toll_total(exact_sum("toll_units")).alias("revenue")
     )
 
 
@@ -81,7 +81,7 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
         trips.withColumn("hour", hour)
         .where(F.col("hour").isNotNull())
         .groupBy("hour", "vehicle_class")
-        .agg(F.count(F.lit(1)).alias("trips"), toll_total(F.sum("toll_units")).alias("toll"))
+        .agg(F.count(F.lit(1)).alias("trips"), toll_total(exact_sum("toll_units")).alias("toll"))
     )
 
 
@@ -93,7 +93,7 @@ def hourly_trip_profile(spark: SparkSession, root: str) -> DataFrame:
 def od_matrix(trips: DataFrame) -> DataFrame:
     """Monthly trips and recorded toll per (entry, exit) pair of raw station codes."""
     return trips.groupBy(period_key(F.col("exit_time"), MONTH).alias("period"), *ROUTE_KEYS).agg(
-        F.count(F.lit(1)).alias("trips"), toll_total(F.sum("toll_units")).alias("toll")
+        F.count(F.lit(1)).alias("trips"), toll_total(exact_sum("toll_units")).alias("toll")
     )
 
 
@@ -104,7 +104,7 @@ def od_matrix_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def top_routes(trips: DataFrame, n: int = TOP_ROUTES) -> DataFrame:
     """The ``n`` busiest routes by trips, ties by entry then exit code, ranked 1..n."""
-    sums = trips.groupBy(*ROUTE_KEYS).agg(F.count(F.lit(1)).alias("trips"), F.sum("toll_units").alias("units"))
+    sums = trips.groupBy(*ROUTE_KEYS).agg(F.count(F.lit(1)).alias("trips"), exact_sum("toll_units").alias("units"))
     order = [F.col("trips").desc(), *ROUTE_KEYS]
     top = sums.orderBy(*order).limit(n)
     return top.select(
