@@ -1,0 +1,35 @@
+"""Running totals spread over range slices equal a plain per-group running sum."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import functions as F
+
+from tollway.operators.prefix import sums_before
+
+
+def test_sums_before_match_brute_force_with_one_hot_group(spark):
+    rng = random.Random(7)
+    # Made-up rows: group "hot" holds most of them, so it spans many slices.
+    rows = [("hot", float(i), rng.randint(-5, 50), 1) for i in range(3000)]
+    rows += [(g, float(i), rng.randint(0, 9), 2) for g in ("a", "b", "c") for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, x double, v long, n long")
+    got = {
+        (r.g, r.x): (r.v_before, r.n_before)
+        for r in sums_before(df, ["g"], [F.col("x").desc()], ["v", "n"], slices=16).collect()
+    }
+    expected = {}
+    for g in {r[0] for r in rows}:
+        acc_v = acc_n = 0
+        for _, x, v, n in sorted((r for r in rows if r[0] == g), key=lambda r: -r[1]):
+            expected[(g, x)] = (acc_v, acc_n)
+            acc_v += v
+            acc_n += n
+    assert got == expected
+
+
+def test_sums_before_ascending_order_and_single_slice(spark):
+    df = spark.createDataFrame([("k", 3.0, 10), ("k", 1.0, 1), ("k", 2.0, 100)], "g string, x double, v long")
+    got = {r.x: r.v_before for r in sums_before(df, ["g"], [F.col("x")], ["v"], slices=1).collect()}
+    assert got == {1.0: 0, 2.0: 1, 3.0: 101}

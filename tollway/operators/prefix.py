@@ -1,0 +1,59 @@
+"""Running totals over an ordered group without putting the group in one task.
+
+A window ``partitionBy(keys).orderBy(order)`` sends every row of a group to one
+task, so a group that holds a large share of the rows becomes one huge sort.
+Here the rows are range-partitioned on (keys, order) instead, which cuts the
+global order into balanced, contiguous slices whatever the group sizes. Each
+slice sums its own rows with a window over (slice, keys); the totals of the
+earlier slices of the same group, one small row per (slice, group), are added
+as an offset.
+
+The sliced rows are checkpointed to the session's checkpoint folder, so the
+slice ids seen by both passes are the same even if a task is retried.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_dir, sized_broadcast
+
+
+def sums_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    values: Sequence[str],
+    slices: int | None = None,
+) -> DataFrame:
+    """``df`` plus, for each value column ``v``, ``v_before``: the sum of ``v`` over the rows of the same
+    ``keys`` group that come strictly earlier in ``order`` (0 for the first row).
+
+    Rows that tie on ``order`` must not exist within a group (aggregate them first),
+    since ties have no defined order.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    keys, order, values = list(keys), list(order), list(values)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.select(
+        "*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_local_{v}") for v in values]
+    )
+    totals = sliced.groupBy("_slice", *keys).agg(*[F.sum(v).alias(f"_slice_{v}") for v in values])
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_slice", *keys, *[F.coalesce(F.sum(f"_slice_{v}").over(earlier), F.lit(0)).alias(f"_offset_{v}") for v in values]
+    )
+    joined = local.join(sized_broadcast(offsets), ["_slice", *keys])
+    return joined.select(
+        *df.columns, *[(F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(f"{v}_before") for v in values]
+    )

@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import exact_sum, fee_double, fee_total, fee_units, metre_units, over_tolerance, toll_total
 from ..functions.timekeys import DAY, MONTH, period_key
 from ..operators.filters import ENTRY_AUX, ENTRY_STATION
 from ..operators.pricing import DROP, SENTINEL, flag_over_tolerance
+from ..operators.prefix import sums_before
 from ..session import sized_broadcast
 from ..sources import tables
 from ..sources.tariffs import DEFAULT_RATES, DEFAULT_TOLERANCE, scenario_rates, validate_tolerance
@@ -180,21 +181,22 @@ def budget_tolerance(trips: DataFrame, budget_share: float = LOSS_BUDGET) -> Dat
     ``fee / toll - 1``. Trips are summed per (class, excess); a running sum
     from the largest excess down gives, for each candidate tolerance, the toll
     of trips with a larger excess, and the smallest candidate within budget wins.
+    The running sum is spread over range slices, so a class never sorts in one task.
     """
     excess = (F.col("fee") / F.col("toll_value")) - F.lit(1.0)
     levels = trips.groupBy("class_code", excess.alias("excess")).agg(
         exact_sum("toll_units").alias("units"), F.count(F.lit(1)).alias("n")
     )
-    by_class = Window.partitionBy("class_code")
-    from_top = by_class.orderBy(F.col("excess").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = levels.select(
+    before = sums_before(levels, ["class_code"], [F.col("excess").desc()], ["units", "n"])
+    class_totals = levels.groupBy("class_code").agg(F.sum("units").alias("total_units"))
+    ranked = before.join(sized_broadcast(class_totals), "class_code").select(
         "class_code",
         "excess",
         "units",
         "n",
-        F.coalesce(F.sum("units").over(from_top), F.lit(0)).alias("units_above"),
-        F.coalesce(F.sum("n").over(from_top), F.lit(0)).alias("n_above"),
-        F.sum("units").over(by_class).alias("total_units"),
+        F.col("units_before").alias("units_above"),
+        F.col("n_before").alias("n_above"),
+        "total_units",
     )
     within = ranked.where(F.col("units_above") <= F.col("total_units") * F.lit(budget_share))
     best = within.groupBy("class_code").agg(
