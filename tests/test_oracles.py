@@ -12,6 +12,7 @@ CASES = {
     **{name: (getattr(reports, name), reports.REPORT_SQL[name], 2) for name in reports.PRESETS},
     "retained_revenue": (sensitivity.retained_revenue, sensitivity.RETAINED_REVENUE_SQL, 2),
     "potential_loss": (sensitivity.potential_loss, sensitivity.POTENTIAL_LOSS_SQL, 2),
+    "all_revenue_reports": (reports.all_revenue_reports, reports.ALL_REVENUE_REPORTS_SQL, 3),
     "monthly_retained_revenue": (sensitivity.monthly_retained_revenue, sensitivity.MONTHLY_RETAINED_REVENUE_SQL, 2),
     "route_potential_loss": (sensitivity.route_potential_loss, sensitivity.ROUTE_POTENTIAL_LOSS_SQL, 3),
     "lowest_tier_daily_by_class": (
@@ -74,7 +75,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["all_daily_by_class", "line_validation_report", "duplicate_line_report", "word_count",
                                   "quarantine_bad_lines", "scenario_sweep", "toll_anomaly_flags", "late_line_report",
-                                  "route_potential_loss", "lowest_tier_daily_by_class"])
+                                  "route_potential_loss", "lowest_tier_daily_by_class",
+                                  "all_revenue_reports"])
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     query, sql, key = CASES[name]
     assert_same_rows(spark_rows(query(spark, odd)), duck_rows(odd, sql), key)

@@ -13,6 +13,7 @@ from tests.fixtures import log_frame, write_tables
 from tollway.plans import clean, reports, sensitivity, text
 from tollway.sinks.writers import (
     scenario_report_path,
+    write_preset_reports,
     write_report,
     write_scenario_report,
     write_scenario_sweep,
@@ -43,6 +44,21 @@ def test_report_round_trip(spark, tmp_path):
     assert spark_rows(back) == spark_rows(df)
 
 
+def test_preset_reports_one_file_per_report_equal_to_each_preset(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path / "tables"))
+    out = str(tmp_path / "presets")
+    write_preset_reports(reports.all_revenue_reports(spark, root), out)
+    for name in reports.PRESETS:
+        folder = os.path.join(out, f"report={name}")
+        expected = spark_rows(getattr(reports, name)(spark, root))
+        if not expected:
+            assert not os.path.isdir(folder)
+            continue
+        assert len(glob.glob(os.path.join(folder, "part-*"))) == 1
+        back = spark.read.schema("period STRING, vehicle_class STRING, revenue DOUBLE").csv(folder)
+        assert spark_rows(back) == expected, name
+
+
 def test_scenario_report_folder_names_tolerance_and_tariff(spark, tmp_path):
     root = write_tables(spark, str(tmp_path / "tables"))
     path = write_scenario_report(sensitivity.potential_loss(spark, root), str(tmp_path / "out"), 0.25, "default")

@@ -17,15 +17,32 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import exact_sum, fee_total, toll_total
+from ..functions.fields import (
+    CASH_FILE_TAG,
+    CASH_WIDTH,
+    ELECTRONIC_FILE_TAG,
+    ELECTRONIC_WIDTH,
+    LOG_WIDTHS,
+    as_double,
+    positive,
+    strict_int,
+)
+from ..functions.money import exact_sum, fee_total, fee_units, metre_units, toll_total, toll_units
 from ..functions.timekeys import DAY, MONTH, period_key
-from ..operators.filters import ENTRY_AUX, ENTRY_STATION, paid_truck_trips, paid_weight_trips
-from ..operators.pricing import SENTINEL, repriced_trips
-from ..sources.exit_log import ALL, CASH, ELECTRONIC, read_logs
-from ..sources.tariffs import DEFAULT_RATES
+from ..operators.filters import (
+    ENTRY_AUX,
+    ENTRY_STATION,
+    paid_truck_trips,
+    paid_weight_trips,
+    required_fields,
+)
+from ..operators.pricing import SENTINEL, attach_distance, repriced_trips
+from ..session import sized_broadcast
+from ..sources.exit_log import ALL, CASH, ELECTRONIC, is_header, parse_log_lines, read_logs
+from ..sources.tariffs import DEFAULT_RATES, TRUCK_CLASSES, rate_units_column
 from ..sources import tables
 from . import inputs
 from .sql_blocks import LOGS_BY_CHANNEL, WEIGHT_TRIPS, truck_trips, with_ctes
@@ -91,6 +108,83 @@ def revenue_report(
     return report.orderBy(*REPORT_KEYS)
 
 
+def _channel_rows(preset: Preset) -> Column:
+    """True for parsed lines (with ``_head``) that the preset's channel reader keeps."""
+    if preset.channel == ALL:
+        return F.col("width").isin(*LOG_WIDTHS) & ~is_header(F.col("rate_version"))
+    tag, width = (CASH_FILE_TAG, CASH_WIDTH) if preset.channel == CASH else (ELECTRONIC_FILE_TAG, ELECTRONIC_WIDTH)
+    return F.col("file_name").contains(tag) & (F.col("width") == width) & F.col("_head").isNull()
+
+
+def _basis_rows(preset: Preset) -> Column:
+    """True for typed lines that are paid trips of the preset's basis and entry guard."""
+    paid = required_fields(preset.entry_guard) & positive(F.col("toll_value"))
+    if preset.basis == WEIGHT:
+        return paid & (F.length(F.col("vehicle_class")) >= 2)
+    return paid & F.col("class_code").between(TRUCK_CLASSES[0], TRUCK_CLASSES[-1])
+
+
+def preset_reports(
+    lines: DataFrame,
+    distances: DataFrame,
+    presets: Mapping[str, Preset] = PRESETS,
+    rates: Mapping[int, float] = DEFAULT_RATES,
+) -> DataFrame:
+    """Several presets' reports from one scan of the lines: report, period, vehicle_class, revenue.
+
+    Running the presets one by one reads the whole log once per preset. Here
+    each line is split once, marked if it repeats line 1 or 2 of its file (a
+    size-checked broadcast join), priced once, and tagged with every preset
+    whose rows it belongs to; it then stands for one (report, period, units)
+    row per such preset. One partial aggregate and one shuffle of
+    (report, period, class) sums serve all presets, and each report's rows
+    equal that preset's own report.
+    """
+    heads = lines.where(F.col("line_no").isin(1, 2)).select("file_name", "line").distinct()
+    parsed = parse_log_lines(lines, keep_line=True)
+    marked = parsed.join(sized_broadcast(heads.withColumn("_head", F.lit(True))), ["file_name", "line"], "left")
+    typed = marked.withColumns(
+        {"toll_value": as_double(F.col("toll")), "class_code": strict_int(F.col("vehicle_class"))}
+    )
+    located = attach_distance(typed, distances, SENTINEL)
+    # Units are computed only where some preset can keep the line, so a NaN toll or
+    # distance on a line that no preset keeps is never cast to a whole number.
+    truck = F.col("class_code").between(TRUCK_CLASSES[0], TRUCK_CLASSES[-1])
+    code_rate = rate_units_column(F.col("class_code"), rates)
+    priced = located.withColumns(
+        {
+            "toll_units": F.when(positive(F.col("toll_value")), toll_units(F.col("toll_value"))),
+            "fee_units": F.when(truck, fee_units(code_rate, metre_units(F.col("distance_m")))),
+        }
+    )
+    tags = []
+    for name, preset in presets.items():
+        units = F.col("toll_units") if preset.basis == WEIGHT else F.col("fee_units")
+        keep = F.coalesce(_channel_rows(preset) & _basis_rows(preset), F.lit(False))
+        tags.append(
+            F.when(
+                keep,
+                F.struct(
+                    F.lit(name).alias("report"),
+                    period_key(F.col("exit_time"), preset.grain).alias("period"),
+                    units.cast("long").alias("units"),
+                ),
+            )
+        )
+    tagged = priced.select(
+        "vehicle_class", F.inline(F.filter(F.array(*tags), lambda tag: tag.isNotNull()))
+    )
+    sums = tagged.groupBy("report", "period", "vehicle_class").agg(exact_sum("units").alias("units"))
+    by_weight = [name for name, preset in presets.items() if preset.basis == WEIGHT]
+    revenue = F.when(F.col("report").isin(*by_weight), toll_total(F.col("units"))).otherwise(fee_total(F.col("units")))
+    return sums.select("report", *REPORT_KEYS, revenue.alias("revenue")).orderBy("report", *REPORT_KEYS)
+
+
+def all_revenue_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All twelve revenue reports from a single scan of the exit logs, one ``report`` column naming each."""
+    return preset_reports(tables.exit_log_lines(spark, root), inputs.distances(spark, root))
+
+
 def run_preset(spark: SparkSession, root: str, name: str) -> DataFrame:
     preset = PRESETS[name]
     lines = tables.exit_log_lines(spark, root)
@@ -173,3 +267,8 @@ FROM priced GROUP BY 1, 2"""
 
 # Reference SQL of each report preset, over views named after the input tables.
 REPORT_SQL = {name: _preset_sql(preset) for name, preset in PRESETS.items()}
+
+# Reference SQL: the twelve presets' reports stacked, each under its name.
+ALL_REVENUE_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, * FROM ({sql})" for name, sql in REPORT_SQL.items()
+)
