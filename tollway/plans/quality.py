@@ -67,16 +67,17 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """Data line texts occurring twice or more: copies, distinct files and the first line_id.
 
     Step one counts fingerprints only (a few bytes per line, combined map-side);
-    step two shuffles the full text of lines whose fingerprint repeats and
-    groups them by the exact text, so a fingerprint collision cannot merge
-    different lines.
+    step two keeps the lines whose fingerprint repeats, by a broadcast semi-join
+    when the repeated fingerprints are proven few, so the full text of unique
+    lines is never shuffled; step three groups the kept lines by their exact
+    text, so a fingerprint collision cannot merge different lines.
     """
     first_field = F.substring_index(F.col("line"), ",", 1)
     data = lines.where(~first_field.isin(*HEADER_MARKERS)).select(
         "line_id", "file_name", "line", _fingerprint().alias("fp")
     )
     repeated = data.groupBy("fp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("fp")
-    candidates = data.join(repeated, "fp", "left_semi")
+    candidates = data.join(sized_broadcast(repeated), "fp", "left_semi")
     return (
         candidates.groupBy("line")
         .agg(
