@@ -9,13 +9,16 @@ earlier slices of the same group, one small row per (slice, group), are added
 as an offset.
 
 The sliced rows are checkpointed to the session's checkpoint folder, so the
-slice ids seen by both passes are the same even if a task is retried.
+slice ids seen by both passes are the same even if a task is retried, and
+callers can derive further totals from the result without recomputing the
+input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +42,15 @@ def sums_before(
     checkpoint_dir(spark)
     keys, order, values = list(keys), list(order), list(values)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The input is evaluated once: range partitioning samples it before the shuffle,
+    # so it is kept until the slices are checkpointed.
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
     sliced = (
-        df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+        base.repartitionByRange(n, *[F.col(k) for k in keys], *order)
         .withColumn("_slice", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    base.unpersist()
     within = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.select(
         "*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_local_{v}") for v in values]

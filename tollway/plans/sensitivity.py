@@ -188,7 +188,7 @@ def budget_tolerance(trips: DataFrame, budget_share: float = LOSS_BUDGET) -> Dat
         exact_sum("toll_units").alias("units"), F.count(F.lit(1)).alias("n")
     )
     before = sums_before(levels, ["class_code"], [F.col("excess").desc()], ["units", "n"])
-    class_totals = levels.groupBy("class_code").agg(F.sum("units").alias("total_units"))
+    class_totals = before.groupBy("class_code").agg(F.sum("units").alias("total_units"))
     ranked = before.join(sized_broadcast(class_totals), "class_code").select(
         "class_code",
         "excess",
@@ -204,7 +204,7 @@ def budget_tolerance(trips: DataFrame, budget_share: float = LOSS_BUDGET) -> Dat
         F.first("total_units").alias("total_units"),
     )
     # A negative best excess means tolerance 0 is already within budget; the toll at risk is then re-read at 0.
-    zero = levels.groupBy("class_code").agg(
+    zero = before.groupBy("class_code").agg(
         F.sum(F.when(F.col("excess") > 0, F.col("units")).otherwise(F.lit(0))).alias("units_at_zero"),
         F.sum(F.when(F.col("excess") > 0, F.col("n")).otherwise(F.lit(0))).alias("n_at_zero"),
     )
