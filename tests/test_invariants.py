@@ -7,10 +7,12 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
-from tollway.operators.filters import ENTRY_STATION
+from tests.fixtures import distance_frame, log_frame
+from tollway.operators.filters import ENTRY_AUX, ENTRY_STATION
 from tollway.plans import comparison, inputs, reports, sensitivity
 from tollway.plans.sensitivity import potential_loss_report, sweep_scenarios
 from tollway.sources import tables
+from tollway.sources.distances import build_distance_table
 from tollway.sources.tariffs import DEFAULT_RATES
 
 
@@ -90,3 +92,24 @@ def test_months_of_retained_revenue_add_up_from_days(spark, sf001):
     monthly = {(p, c): r for p, c, r in spark_rows(sensitivity.monthly_retained_revenue(spark, sf001))}
     assert set(months) == set(monthly)
     assert all(abs(months[k] - monthly[k]) < 1e-6 for k in monthly)
+
+
+def test_cash_plus_electronic_equals_all_on_clean_logs(spark):
+    # The hand-built logs are clean: each file holds its own width and headers only on lines 1 and 2,
+    # so the channel readers and the combined reader keep the same lines.
+    lines = log_frame(spark)
+    dist = build_distance_table(distance_frame(spark))
+    for basis in (reports.WEIGHT, reports.CLASS):
+        for guard in (ENTRY_AUX, ENTRY_STATION):
+            for grain in ("day", "month"):
+                def totals(channel):
+                    preset = reports.Preset(channel, grain, basis, guard)
+                    return {(p, c): r for p, c, r in spark_rows(reports.revenue_report(lines, preset, dist))}
+
+                combined = totals("all")
+                both = defaultdict(float)
+                for channel in ("cash", "electronic"):
+                    for key, revenue in totals(channel).items():
+                        both[key] += revenue
+                assert set(both) == set(combined), (basis, guard, grain)
+                assert all(abs(both[k] - combined[k]) < 1e-9 for k in combined), (basis, guard, grain)
