@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.fields import DISTANCE_FIELDS, DISTANCE_WIDTH, as_double, field, split_fields
 from ..functions.money import metre_units
+from ..session import sized_broadcast
 
 
 def parse_distance_lines(lines: DataFrame) -> DataFrame:
@@ -21,8 +22,8 @@ def parse_distance_lines(lines: DataFrame) -> DataFrame:
     Header copies are found by joining against line 1, so the header text
     never passes through the driver.
     """
-    header = lines.where(F.col("line_no") == 1).select("line")
-    body = lines.join(F.broadcast(header), "line", "left_anti")
+    header = lines.where(F.col("line_no") == 1).select("line").distinct()
+    body = lines.join(sized_broadcast(header), "line", "left_anti")
     split = body.select("line_no", F.inline(F.array(F.struct(split_fields(F.col("line")).alias("_fields")))))
     fields = F.col("_fields")
     return split.where(F.size(fields) == DISTANCE_WIDTH).select(
