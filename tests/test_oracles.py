@@ -40,6 +40,7 @@ CASES = {
     "toll_rate_model": (comparison.toll_rate_model, comparison.TOLL_RATE_MODEL_SQL, 1),
     "channel_daily_revenue_share": (traffic.channel_daily_revenue_share, traffic.CHANNEL_DAILY_REVENUE_SHARE_SQL, 1),
     "class_mix_daily": (traffic.class_mix_daily, traffic.CLASS_MIX_DAILY_SQL, 2),
+    "channel_mix_by_class": (traffic.channel_mix_by_class, traffic.CHANNEL_MIX_BY_CLASS_SQL, 2),
     "exit_station_daily_revenue": (traffic.exit_station_daily_revenue, traffic.EXIT_STATION_DAILY_REVENUE_SQL, 2),
     "hourly_trip_profile": (traffic.hourly_trip_profile, traffic.HOURLY_TRIP_PROFILE_SQL, 2),
     "od_matrix_monthly": (traffic.od_matrix_monthly, traffic.OD_MATRIX_MONTHLY_SQL, 3),
@@ -76,7 +77,7 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["all_daily_by_class", "line_validation_report", "duplicate_line_report", "word_count",
                                   "quarantine_bad_lines", "scenario_sweep", "toll_anomaly_flags", "late_line_report",
                                   "route_potential_loss", "lowest_tier_daily_by_class",
-                                  "all_revenue_reports"])
+                                  "all_revenue_reports", "channel_mix_by_class"])
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     query, sql, key = CASES[name]
     assert_same_rows(spark_rows(query(spark, odd)), duck_rows(odd, sql), key)

@@ -44,6 +44,21 @@ def channel_daily_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return channel_share(inputs.weight_trips(spark, root)).orderBy("period")
 
 
+def channel_mix(trips: DataFrame, grain: str = MONTH) -> DataFrame:
+    """Trips per (period, class) by payment channel and the electronic share of them."""
+    sums = trips.groupBy(period_key(F.col("exit_time"), grain).alias("period"), "vehicle_class").agg(
+        F.count_if(F.col("channel") == CASH).alias("cash_trips"),
+        F.count_if(F.col("channel") == ELECTRONIC).alias("electronic_trips"),
+    )
+    total = (F.col("cash_trips") + F.col("electronic_trips")).cast("double")
+    return sums.withColumn("electronic_share", F.col("electronic_trips").cast("double") / total)
+
+
+def channel_mix_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cash and electronic paid trips per vehicle class, to see which classes still pay cash."""
+    return channel_mix(inputs.weight_trips(spark, root)).orderBy("period", "vehicle_class")
+
+
 def class_mix(trips: DataFrame) -> DataFrame:
     """Trips per (day, class) and their share of the day's trips.
 
@@ -150,6 +165,14 @@ SELECT substring(exit_time, 1, 10) AS period,
        COALESCE(SUM(toll_value) FILTER (WHERE channel = 'electronic'), 0) / SUM(toll_value) AS electronic_share
 FROM weight_trips GROUP BY 1"""
 
+# Reference SQL: monthly cash and electronic trips per class.
+CHANNEL_MIX_BY_CLASS_SQL = _WEIGHT + """
+SELECT substring(exit_time, 1, 7) AS period, vehicle_class,
+       COUNT(*) FILTER (WHERE channel = 'cash') AS cash_trips,
+       COUNT(*) FILTER (WHERE channel = 'electronic') AS electronic_trips,
+       COUNT(*) FILTER (WHERE channel = 'electronic') / COUNT(*) AS electronic_share
+FROM weight_trips GROUP BY 1, 2"""
+
 # Reference SQL: daily class mix of trips.
 CLASS_MIX_DAILY_SQL = _WEIGHT + """
 SELECT period, vehicle_class, trips, trips / SUM(trips) OVER (PARTITION BY period) AS share
