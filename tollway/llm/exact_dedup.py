@@ -27,9 +27,9 @@ TABLE_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
 
 _FOLDED = pa.schema(
-    [("_row", pa.int64()), ("_first", pa.int64()), ("digest", pa.binary()), ("content", pa.binary()), ("n_bytes", pa.int64())]
+    [(ROW, pa.int64()), ("_first", pa.int64()), ("digest", pa.binary()), ("content", pa.binary()), ("n_bytes", pa.int64())]
 )
-_FOLDED_DDL = "_row bigint, _first bigint, digest binary, content binary, n_bytes bigint"
+_FOLDED_DDL = f"{ROW} bigint, _first bigint, digest binary, content binary, n_bytes bigint"
 
 
 class _Rows:
@@ -81,7 +81,7 @@ def _match_bucket(table_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         table: dict[bytes, int] = {}
         held, out = 0, _Rows()
         for batch in batches:
-            for row, digest, content in zip(batch.column("_row"), batch.column("digest"), batch.column("content")):
+            for row, digest, content in zip(batch.column(ROW), batch.column("digest"), batch.column("content")):
                 key, content = row.as_py(), content.as_py()
                 first = table.get(content)
                 if first is None and (not table or held + len(content) <= table_bytes):
@@ -98,7 +98,7 @@ def _match_bucket(table_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
 def exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", table_bytes: int = TABLE_BYTES
 ) -> DataFrame:
-    """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256 and the row's number ``_row``.
+    """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256 and the row's number ``_row_number``.
 
     Texts are equal when identical after lower-casing A-Z; a null text counts
     as empty. Of equal texts the row with the largest id is kept, and of rows
@@ -119,7 +119,7 @@ def exact_duplicates(
         matched = stored(
             left.repartition(buckets, deal).mapInArrow(_match_bucket(table_bytes), _FOLDED_DDL), "matched-texts"
         )
-        rounds.append(matched.where(F.col("_first").isNotNull()).select(F.col("_row").alias("_local"), F.col("_first").alias("_group")))
+        rounds.append(matched.where(F.col("_first").isNotNull()).select(F.col(ROW).alias("_local"), F.col("_first").alias("_group")))
         left = matched.where(F.col("_first").isNull())
         size = left.agg(F.sum("n_bytes")).first()[0]
         if size is None:

@@ -168,7 +168,7 @@ def _similar_size(n: Column, m: Column) -> Column:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id and the row number ``_row``.
+    """One row per row of ``docs``: doc_id, n_shingles, component_id and the row number ``_row_number``.
 
     ``component_id`` is the smallest doc_id that links lead to, the row's own
     included. A text of one to four words has one shingle of all its words; a

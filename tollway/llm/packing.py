@@ -93,7 +93,7 @@ def _pack_group(lengths: Sequence[int]) -> Callable[[pd.DataFrame], pd.DataFrame
 
 
 def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
-    """Where every word of ``docs`` goes: doc_id, sequence_id, length, offset, from_word, n_words and the row number ``_row``.
+    """Where every word of ``docs`` goes: doc_id, sequence_id, length, offset, from_word, n_words and the row number ``_row_number``.
 
     One row per piece of a document, ``offset`` being its first word's place in
     the sequence. The pieces of a document cover all its words once. Documents

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from ..sources.tables import read_table
 
-ROW = "_row"
+ROW = "_row_number"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -19,14 +20,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     recomputation of ``df``. Every call writes to a new folder.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a number per row in ``_row``, so rows that repeat an id stay apart.
+    """``df`` with a number per row in ``_row_number``, so rows that repeat an id stay apart.
 
     The number comes from the row's place in its input partition, so ``df``
     must be read from stored tables, which give the same places each time.
     """
     return df.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def pages(spark: SparkSession, root: str) -> DataFrame:
+    """Web pages: page_id, url, html."""
+    return read_table(spark, root, "pages")
+
+
+def embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors: vec_id, embedding."""
+    return read_table(spark, root, "embeddings")
+
+
+def labels(spark: SparkSession, root: str) -> DataFrame:
+    """Quality labels of some documents: doc_id, quality (1 good, 0 bad)."""
+    return read_table(spark, root, "labels")
