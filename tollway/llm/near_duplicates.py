@@ -38,19 +38,14 @@ RARE_SETS = 8
 # The most frequent shingles, this many at most, are sent to every task (12 bytes each).
 MAX_FREQUENT = 1_000_000
 
-_HALF = np.uint64(1 << 63)
-
 
 def _frequency_keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket and 32 more bits of each shingle, as one number."""
-    return shingles % np.uint64(buckets) << np.uint64(32) | shingles >> np.uint64(31)
+    return shingles % np.uint64(buckets) << np.uint64(32) | shingles >> np.uint64(32)
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sorted keys and set counts of the most frequent shingles of all texts, and the number of buckets in the keys.
-
-    Only the lower half of the hash range is counted: prefixes lie there, since rare shingles are ordered by hash.
-    """
+    """Sorted keys and set counts of the most frequent shingles of all texts, and the number of buckets in the keys."""
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +64,7 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sets = [s[s < _HALF] for s in hasher.shingle_sets(part.column("text"))]
-                held.append(_frequency_keys(np.concatenate(sets), buckets))
+                held.append(_frequency_keys(np.concatenate(list(hasher.shingle_sets(part.column("text")))), buckets))
                 if sum(map(len, held)) > 4_000_000:
                     yield dealt()
         yield dealt()
@@ -114,12 +108,11 @@ def _profile(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                     if not n:
                         rows.append((0, None, None, None, None))
                         continue
-                    low = found[: int(np.searchsorted(found, _HALF))]
                     often = np.zeros(n, dtype=np.int32)
-                    if len(keys) and len(low):
-                        wanted = _frequency_keys(low, buckets)
+                    if len(keys):
+                        wanted = _frequency_keys(found, buckets)
                         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                        often[: len(low)] = np.where(keys[at] == wanted, counts[at], 0)
+                        often = np.where(keys[at] == wanted, counts[at], 0)
                     ordered = found[np.argsort(often, kind="stable")] if often.any() else found
                     prefix = ordered[: prefix_length(n)].view(np.int64)
                     group = xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n) - (1 << 63)
