@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
 from tests.fixtures import CASH_FILE, ELECTRONIC_FILE, distance_frame, header_lines, log_frame, render, trip_line
-from tollway.functions.money import exact_sum, over_tolerance
+from tollway.functions.money import exact_sum, fee_total, over_tolerance, toll_total
+from tollway.functions.timekeys import exit_timestamp, hour_start
 from tollway.operators.filters import ENTRY_STATION, line_reason, paid_truck_trips, paid_weight_trips
+from tollway.operators.pricing import price_trips
 from tollway.plans.reports import PRESETS, revenue_report
 from tollway.sources.distances import build_distance_table
 from tollway.sources.exit_log import parse_log_lines, read_all_logs, read_cash_log, read_channel_log, read_electronic_log
@@ -168,4 +169,38 @@ def test_exact_sum_survives_totals_beyond_the_long_range(spark):
     values = [("a", big), ("a", big), ("a", big), ("a", -7), ("b", -(1 << 40) - 3), ("b", 5), ("c", None)]
     df = spark.createDataFrame(values, "k string, v long")
     got = {r.k: r.total for r in df.groupBy("k").agg(exact_sum("v").alias("total")).collect()}
-    assert got == {"a": Decimal(3 * big - 7), "b": Decimal(-(1 << 40) + 2), "c": None}
+    # The exact total, rounded once to the nearest double.
+    assert got == {"a": float(3 * big - 7), "b": float(-(1 << 40) + 2), "c": None}
+
+
+def test_sums_accept_every_valid_amount(spark):
+    for tolls in (["1e30", "5"], ["Infinity", "5"], ["0.00001", "0.00001"], ["12.34567", "1.1"]):
+        trips = []
+        for i, toll in enumerate(tolls):
+            t = list(GOOD)
+            t[0], t[7] = f"s{i}", toll
+            trips.append(tuple(t))
+        total = typed(spark, trips).agg(toll_total(exact_sum("toll_units"))).first()[0]
+        assert total == pytest.approx(sum(map(float, tolls)), rel=1e-12)
+
+
+def test_fees_keep_fine_rates_and_distances(spark):
+    rates = {11: 0.33333, 12: 1.0, 13: 1.5, 14: 1.8, 15: 2.0}
+    trips = spark.createDataFrame([(11, 1234.567), (11, 1000.0)], "class_code int, distance_m double")
+    total = price_trips(trips, rates).agg(fee_total(exact_sum("fee_units"))).first()[0]
+    assert total == pytest.approx(0.33333 * 2.234567, rel=1e-12)
+
+
+def test_only_real_seconds_make_a_time(spark):
+    times = spark.createDataFrame([("2017-01-05 10:20:60",), ("2017-01-05 10:20:59",)], "t string")
+    assert [r[0] is None for r in times.select(exit_timestamp(F.col("t"))).collect()] == [True, False]
+
+
+def test_full_hour_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        moment = F.lit("2017-03-12 02:30:00").cast("timestamp_ntz")
+        assert spark.range(1).select(hour_start(moment).cast("string")).first()[0] == "2017-03-12 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

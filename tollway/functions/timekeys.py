@@ -16,7 +16,7 @@ MONTH = "month"
 _PREFIX = {DAY: 10, MONTH: 7}
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]"
 
 
 def period_key(exit_time: Column, grain: str) -> Column:
@@ -69,6 +69,11 @@ def file_month(file_name: Column) -> Column:
     return F.when(digits != "", F.concat(F.substring(digits, 1, 4), F.lit("-"), F.substring(digits, 5, 2)))
 
 
+def hour_start(moment: Column) -> Column:
+    """The full hour of a TIMESTAMP_NTZ value, from its wall-clock parts, whatever the session time zone."""
+    return F.make_timestamp_ntz(F.year(moment), F.month(moment), F.day(moment), F.hour(moment), F.lit(0), F.lit(0))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` for TIMESTAMP_NTZ values."""
     return F.timestamp_diff("MICROSECOND", start, end)

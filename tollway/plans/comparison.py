@@ -141,7 +141,7 @@ def top_losing_routes(spark: SparkSession, root: str) -> DataFrame:
 
 def neutral_rates(trips: DataFrame) -> DataFrame:
     """Per class, the per-km rate that raises exactly the recorded toll over the same trips."""
-    metres_units = F.round(F.col("distance_m") * 10).cast("long")
+    metres_units = metre_units(F.col("distance_m"))
     sums = trips.groupBy(F.col("class_code").cast("int").alias("class_code")).agg(
         F.count(F.lit(1)).alias("trips"),
         exact_sum("toll_units").alias("toll_units_sum"),

@@ -43,8 +43,8 @@ def build_distance_table(lines: DataFrame) -> DataFrame:
 def distance_edges(lines: DataFrame) -> DataFrame:
     """Directed edges of the road network: the distance table without self pairs.
 
-    Adds ``metres_units`` (exact decimetres) so that path lengths can be summed
+    Adds ``metres_units`` (decimetres, rounded to whole ones) so that path lengths can be summed
     without rounding.
     """
     table = build_distance_table(lines).where(F.col("origin") != F.col("dest"))
-    return table.withColumn("metres_units", metre_units(F.col("distance_m")))
+    return table.withColumn("metres_units", F.rint(metre_units(F.col("distance_m"))).cast("long"))

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import RATE_UNIT, rate_units_of
+from ..functions.money import RATE_UNIT, in_units, rate_units_of
 
 TRUCK_CLASSES = (11, 12, 13, 14, 15)
 
@@ -27,7 +27,7 @@ DEFAULT_TOLERANCE = 0.25
 
 
 def validate_rates(rates: Mapping[int, float]) -> dict[int, float]:
-    """Check that a tariff prices exactly the five truck classes with finite rates of at most four decimals."""
+    """Check that a tariff prices exactly the five truck classes with finite rates."""
     if sorted(rates) != list(TRUCK_CLASSES):
         raise ValueError(f"a tariff needs rates for classes {TRUCK_CLASSES}, got {sorted(rates)}")
     checked = {}
@@ -35,7 +35,6 @@ def validate_rates(rates: Mapping[int, float]) -> dict[int, float]:
         rate = float(rate)
         if not math.isfinite(rate):
             raise ValueError(f"rate for class {code} is not finite: {rate!r}")
-        rate_units_of(rate)
         checked[int(code)] = rate
     return checked
 
@@ -68,8 +67,7 @@ def rate_units_column(class_code: Column, rates: Mapping[int, float]) -> Column:
 def scenario_rates(scenarios: DataFrame) -> DataFrame:
     """One row per (scenario, truck class): scenario_id, tariff_id, tolerance, class_code, rate, rate_units.
 
-    A scenario with a non-finite rate or tolerance, or a rate finer than 1e-4
-    yuan, fails the job when the rows are read.
+    A scenario with a non-finite rate or tolerance fails the job when the rows are read.
     """
     stacked = scenarios.select(
         "scenario_id",
@@ -81,15 +79,13 @@ def scenario_rates(scenarios: DataFrame) -> DataFrame:
     )
     bad_rate = F.col("rate").isNull() | F.isnan("rate") | (F.abs(F.col("rate")) == float("inf"))
     bad_tol = F.col("tolerance").isNull() | F.isnan("tolerance") | (F.abs(F.col("tolerance")) == float("inf"))
-    units = F.round(F.col("rate") * RATE_UNIT)
-    coarse = F.abs(units - F.col("rate") * RATE_UNIT) > 1e-6
     message = F.concat(F.lit("scenario "), F.col("scenario_id").cast("string"), F.lit(" has an invalid rate or tolerance"))
-    checked_rate = F.when(bad_rate | bad_tol | coarse, F.raise_error(message)).otherwise(F.col("rate"))
+    checked_rate = F.when(bad_rate | bad_tol, F.raise_error(message)).otherwise(F.col("rate"))
     return stacked.select(
         "scenario_id",
         "tariff_id",
         F.col("tolerance").cast("double").alias("tolerance"),
         "class_code",
         checked_rate.cast("double").alias("rate"),
-        units.cast("long").alias("rate_units"),
+        in_units(F.col("rate"), RATE_UNIT).alias("rate_units"),
     )
