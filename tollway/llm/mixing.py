@@ -122,16 +122,20 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, max_passes: i
     first = F.coalesce(F.sum("n").over(before), F.lit(0))
     slot = F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot")
     turn = F.floor(F.col("slot") / F.col("blocks")).cast("bigint")
+    # A stated number of tasks is not merged for being small before the slots unfold, and the second
+    # deal lets Spark see how large they are before it plans the join with the blocks.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         counts.withColumn("first", first)
         .where(F.col("n") > 0)
         .join(expected.select("place", "blocks"), "place")
-        .repartition("place", "shard")
+        .repartition(tasks, "place", "shard")
         .select("place", "shard", "blocks", slot)
         .withColumn("pass", turn)
         .where(F.col("pass") < max_passes)
         .withColumn("block", _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("place"), F.col("pass")))
         .select("shard", "slot", "place", "pass", "block")
+        .repartition("place", "block")
     )
 
 
