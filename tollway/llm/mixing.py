@@ -164,7 +164,7 @@ class Mixture:
         end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
         blocks = laid.select(ROW, "place", "start", "size", F.explode(F.sequence(first, last)).alias("block")).select(
             ROW, "place", "block", (begin - F.col("start")).alias("from_word"), (end - begin).alias("n_words")
-        )
+        ).repartition("place", "block")
         self.pieces = _slots(targets, block_words, shard_slots, max_passes, seed).join(blocks, ["place", "block"])
 
     @staticmethod
