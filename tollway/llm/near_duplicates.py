@@ -11,9 +11,12 @@ each. So only these prefixes are matched.
    shingles is the pivot, most likely the text the others were copied from. All
    members are verified against it, which ties most copies together with a
    number of comparisons that grows with the group, not with its square.
-3. Groups that share a prefix shingle but are not yet connected are matched with
-   each other. The shingles a pair shares in its prefixes bound its similarity;
-   pairs that can reach the threshold are expanded to members and verified.
+3. Groups that share a prefix shingle but are not yet connected are expanded to
+   members, matched with each other and verified.
+
+In both steps the places of a shared shingle in the two ordered sets bound what
+the sets can have in common, if it is the first one they share. Pairs that meet
+only at places too late for the threshold are left out.
 
 The order of shingles decides how many pairs are compared, never which link.
 """
@@ -116,7 +119,7 @@ def _profile(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                     ordered = found[np.argsort(often, kind="stable")] if often.any() else found
                     prefix = ordered[: prefix_length(n)].view(np.int64)
                     group = xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n) - (1 << 63)
-                    rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), group, float((often == 0).mean()), None if group in seen else prefix))
+                    rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), group, int(100 * (often == 0).mean()), None if group in seen else prefix))
                     seen.add(group)
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
@@ -126,7 +129,7 @@ def _profile(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                         pa.array(columns[0], pa.int64()),
                         pa.array(columns[1], pa.binary()),
                         pa.array(columns[2], pa.int64()),
-                        pa.array(columns[3], pa.float64()),
+                        pa.array(columns[3], pa.int32()),
                         pa.array(columns[4], pa.list_(pa.int64())),
                     ],
                     [ROW, "doc_id", "n", "digest", "group", "rare", "prefix"],
@@ -156,8 +159,12 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(linked.where(100 * F.col("common") >= 75 * (F.col("sizes") - F.col("common"))).select("a", "b"), "links")
 
 
-def _similar_size(n: Column, m: Column) -> Column:
-    return 4 * F.least(n, m) >= 3 * F.greatest(n, m)
+def _can_link(n: Column, at: Column, m: Column, other_at: Column) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` can link if the first shingle they share is at these places, from 0.
+
+    They link when they have at least 3/7 of the summed sizes in common.
+    """
+    return 7 * F.least(n - at, m - other_at) >= 3 * (n + m)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -174,7 +181,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = stored(
         texts.select(ROW, "doc_id", "text").mapInArrow(
             _profile(frequent),
-            f"{ROW} bigint, doc_id bigint, n bigint, digest binary, group bigint, rare double, prefix array<bigint>",
+            f"{ROW} bigint, doc_id bigint, n bigint, digest binary, group bigint, rare int, prefix array<bigint>",
         ),
         "shingle-profiles",
     )
@@ -185,13 +192,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "shingle-classes",
     )
 
-    postings = profiles.where(F.col("prefix").isNotNull()).select("group", "n", "rare", F.explode("prefix").alias("shingle"))
+    postings = profiles.where(F.col("prefix").isNotNull()).select("group", "n", "rare", F.posexplode("prefix").alias("at", "shingle"))
     by_shingle = Window.partitionBy("shingle").orderBy("rare", "group")
     met = postings.select(
         "shingle",
         "group",
         "n",
-        F.first(F.struct("group", "n")).over(by_shingle).alias("pivot"),
+        "at",
+        F.first(F.struct("group", "n", "at")).over(by_shingle).alias("pivot"),
         F.lead("group").over(by_shingle).alias("next"),
     )
     shared = stored(
@@ -201,7 +209,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Members of a group with several classes meet the group's first class as their pivot.
     first_class = classes.groupBy("group").agg(F.min("class").alias("b"))
     to_pivot = (
-        shared.where((F.col("pivot.group") != F.col("group")) & _similar_size(F.col("n"), F.col("pivot.n")))
+        shared.where((F.col("pivot.group") != F.col("group")) & _can_link(F.col("n"), F.col("at"), F.col("pivot.n"), F.col("pivot.at")))
         .select("group", F.col("pivot.group").alias("pivot"))
         .distinct()
         .unionByName(classes.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("group", F.col("group").alias("pivot")))
@@ -215,26 +223,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _verified(texts, pivot_pairs)
     tied = _components(links)
 
-    members = shared.select("shingle", "group").distinct().join(classes.select("group", "class", "n"), "group").join(tied, "class", "left")
-    members = members.select("shingle", "class", "n", F.coalesce("component", "class").alias("component"))
+    members = shared.select("shingle", "group", "at").distinct().join(classes.select("group", "class", "n"), "group").join(tied, "class", "left")
+    members = members.select("shingle", "at", "class", "n", F.coalesce("component", "class").alias("component"))
     mixed = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_members = stored(members.join(mixed.select("shingle"), "shingle", "left_semi"), "unconnected-members")
-    one, other = open_members.alias("one"), open_members.alias("other")
-    n, m = F.col("one.n"), F.col("other.n")
-    needed = F.ceil(3 * (F.col("n") + F.col("m")) / 7)
-    beyond = F.ceil(3 * F.greatest("n", "m") / 4) - 1
+    # The smaller set of a pair that links meets the other within its first seventh.
+    one, other = open_members.where(F.col("n") >= 7 * F.col("at")).alias("one"), open_members.alias("other")
     cross_pairs = (
         one.join(
             other,
             (F.col("one.shingle") == F.col("other.shingle"))
-            & (F.col("one.class") < F.col("other.class"))
+            & (F.struct("one.n", "one.class") < F.struct("other.n", "other.class"))
             & (F.col("one.component") != F.col("other.component"))
-            & _similar_size(n, m),
+            & _can_link(F.col("one.n"), F.col("one.at"), F.col("other.n"), F.col("other.at")),
         )
-        .groupBy(F.col("one.class").alias("a"), F.col("other.class").alias("b"))
-        .agg(F.count(F.lit(1)).alias("met"), F.first(n).alias("n"), F.first(m).alias("m"))
-        .where(F.col("met") + beyond >= needed)
-        .select("a", "b")
+        .select(F.col("one.class").alias("a"), F.col("other.class").alias("b"))
+        .distinct()
     )
     components = _components(links.unionByName(_verified(texts, cross_pairs)))
 
