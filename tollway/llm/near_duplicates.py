@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from ..session import sized_broadcast
 from ..sources.tables import documents
 from .tables import ROW, numbered, stored
 from .text_arrays import WordHasher, text_slices
@@ -149,9 +150,10 @@ def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of classes whose whole shingle sets link, from the text of the row that names each class."""
     pairs = stored(pairs, "candidate-pairs")
-    named = pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct()
+    # One number per row: broadcast while there are few, so that the texts need no shuffle.
+    named = sized_broadcast(stored(pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct(), "candidate-classes"))
     sets = stored(texts.join(named, ROW, "left_semi").select(ROW, "text").mapInArrow(_shingle_arrays, "class bigint, shingles array<bigint>"), "shingle-sets")
-    both = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a").join(
+    both = sized_broadcast(pairs).join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("class").alias("b"), F.col("shingles").alias("y")), "b"
     )
     common = F.size(F.array_intersect("x", "y")).cast("bigint")
