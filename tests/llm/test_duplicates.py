@@ -75,6 +75,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert left.count() == len({c for _, n, c in got if n}) + sum(n == 0 for _, n, _ in got)
 
 
+def test_texts_with_one_prefix_link_past_the_first_of_them(spark):
+    rows = []
+    for k in range(60):
+        middle = words(20 * k, 9)
+        # The second and third text link; the first, with two words changed, links with neither.
+        rows += [(3 * k + i, f"{head}{k} {middle} {tail}{k}", "en", "a") for i, (head, tail) in enumerate(["ab", "cd", "ed"])]
+    docs = stored(documents(spark, rows).coalesce(1), "docs")
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())
+    assert got == _components([(r[0], r[1]) for r in rows])
+    assert len({c for _, _, c in got}) == 120
+
+
 def test_empty_tables_stay_empty(spark):
     docs = documents(spark, [])
     assert exact_duplicates(docs).count() == near_duplicates(docs).count() == 0

@@ -227,6 +227,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     members = shared.select("shingle", "group", "at").distinct().join(classes.select("group", "class", "n"), "group").join(tied, "class", "left")
     members = members.select("shingle", "at", "class", "n", F.coalesce("component", "class").alias("component"))
+    # Of three or more classes in one group, two can link without linking with the first.
+    crowded = classes.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 2")
+    members = members.unionByName(
+        classes.join(crowded, "group", "left_semi").join(tied, "class", "left").select(F.col("group").alias("shingle"), F.lit(0).alias("at"), "class", "n", F.coalesce("component", "class").alias("component"))
+    )
     mixed = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_members = stored(members.join(mixed.select("shingle"), "shingle", "left_semi"), "unconnected-members")
     # The smaller set of a pair that links meets the other within its first seventh.
