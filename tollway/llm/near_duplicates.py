@@ -16,7 +16,9 @@ each. So only these prefixes are matched.
 
 In both steps the places of a shared shingle in the two ordered sets bound what
 the sets can have in common, if it is the first one they share. Pairs that meet
-only at places too late for the threshold are left out.
+only at places too late for the threshold are left out. So are pairs that differ
+too much in a short bitmap of each set, which never shows more differences than
+there are. Whole sets are compared only for the pairs that remain.
 
 The order of shingles decides how many pairs are compared, never which link.
 """
@@ -100,6 +102,17 @@ def prefix_length(size: int) -> int:
     return size - -(-3 * size // 4) + 1
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of a set, with about one bit per shingle: whether an odd number of shingles fall on it.
+
+    Two bitmaps of equal length differ in at most as many bits as their sets
+    differ in shingles. A bitmap twice as long becomes comparable by combining its halves with XOR.
+    """
+    length = max(64, 1 << (len(shingles) - 1).bit_length())
+    hits = np.bincount((shingles % np.uint64(length)).astype(np.int64), minlength=length)
+    return np.packbits((hits & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _profile(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, buckets = frequent.value
@@ -110,7 +123,7 @@ def _profile(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 for found in hasher.shingle_sets(part.column("text")):
                     n = len(found)
                     if not n:
-                        rows.append((0, None, None, None, None))
+                        rows.append((0, None, None, None, None, None))
                         continue
                     often = np.zeros(n, dtype=np.int32)
                     if len(keys):
@@ -120,7 +133,7 @@ def _profile(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                     ordered = found[np.argsort(often, kind="stable")] if often.any() else found
                     prefix = ordered[: prefix_length(n)].view(np.int64)
                     group = xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n) - (1 << 63)
-                    rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), group, int(100 * (often == 0).mean()), None if group in seen else prefix))
+                    rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), group, int(100 * (often == 0).mean()), None if group in seen else prefix, parity_bits(found)))
                     seen.add(group)
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
@@ -132,8 +145,9 @@ def _profile(frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                         pa.array(columns[2], pa.int64()),
                         pa.array(columns[3], pa.int32()),
                         pa.array(columns[4], pa.list_(pa.int64())),
+                        pa.array(columns[5], pa.list_(pa.int64())),
                     ],
-                    [ROW, "doc_id", "n", "digest", "group", "rare", "prefix"],
+                    [ROW, "doc_id", "n", "digest", "group", "rare", "prefix", "bits"],
                 )
 
     return profile
@@ -147,9 +161,29 @@ def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([part.column(ROW), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 
 
-def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def _halved(bits: Column) -> Column:
+    half = (F.size(bits) / 2).cast("int")
+    return F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _alike(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of classes whose bitmaps do not rule out a link.
+
+    Sets that link differ in at most a seventh of their summed sizes. Their
+    sizes are so close that one bitmap is at most twice as long as the other.
+    """
+    both = sized_broadcast(pairs).join(profiles.select(F.col(ROW).alias("a"), F.col("n").alias("n"), F.col("bits").alias("x")), "a").join(
+        profiles.select(F.col(ROW).alias("b"), F.col("n").alias("m"), F.col("bits").alias("y")), "b"
+    )
+    x = F.when(F.size("x") > F.size("y"), _halved(F.col("x"))).otherwise(F.col("x"))
+    y = F.when(F.size("y") > F.size("x"), _halved(F.col("y"))).otherwise(F.col("y"))
+    differing = F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+    return both.where(7 * differing <= F.col("n") + F.col("m")).select("a", "b")
+
+
+def _verified(texts: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of classes whose whole shingle sets link, from the text of the row that names each class."""
-    pairs = stored(pairs, "candidate-pairs")
+    pairs = stored(_alike(stored(pairs, "candidate-pairs"), profiles), "alike-pairs")
     # One number per row: broadcast while there are few, so that the texts need no shuffle.
     named = sized_broadcast(stored(pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct(), "candidate-classes"))
     sets = stored(texts.join(named, ROW, "left_semi").select(ROW, "text").mapInArrow(_shingle_arrays, "class bigint, shingles array<bigint>"), "shingle-sets")
@@ -183,7 +217,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = stored(
         texts.select(ROW, "doc_id", "text").mapInArrow(
             _profile(frequent),
-            f"{ROW} bigint, doc_id bigint, n bigint, digest binary, group bigint, rare int, prefix array<bigint>",
+            f"{ROW} bigint, doc_id bigint, n bigint, digest binary, group bigint, rare int, prefix array<bigint>, bits array<bigint>",
         ),
         "shingle-profiles",
     )
@@ -222,7 +256,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("b"))
         .select("a", "b")
     )
-    links = _verified(texts, pivot_pairs)
+    links = _verified(texts, profiles, pivot_pairs)
     tied = _components(links)
 
     members = shared.select("shingle", "group", "at").distinct().join(classes.select("group", "class", "n"), "group").join(tied, "class", "left")
@@ -247,7 +281,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select(F.col("one.class").alias("a"), F.col("other.class").alias("b"))
         .distinct()
     )
-    components = _components(links.unionByName(_verified(texts, cross_pairs)))
+    components = _components(links.unionByName(_verified(texts, profiles, cross_pairs)))
 
     labelled = classes.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
