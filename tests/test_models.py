@@ -92,3 +92,8 @@ def test_forecast_recovers_trend_and_weekday_effect(spark):
         day = start + dt.timedelta(days=31 + i)
         truth = 10 + (31 + i) // 2 + (4 if day.weekday() == 5 else 0)
         assert abs(by_day[day] - truth) < 2.0
+
+
+def test_forecast_history_spans_all_logged_months(spark):
+    lines = spark.createDataFrame([("cash201703.csv",), ("cash201701.csv",), ("cash209913.csv",)], "file_name STRING")
+    assert models.logged_months(lines) == (dt.date(2017, 1, 1), 31 + 28 + 31)

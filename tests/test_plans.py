@@ -52,8 +52,6 @@ def test_all_presets_read_the_log_once(spark, sf0001):
     df.collect()
     final = plan_text(df).split("== Initial Plan ==")[0]
     scans = re.findall(r"FileScan parquet [^\n]*exit_log_lines[^\n]*", final)
-    full = [s for s in scans if "line_no" not in s.split("]")[0]]
-    # One full scan of the lines; the only other scan reads the first two lines of each file.
-    assert len(full) == 1 and len(scans) == 2
-    assert all("In(line_no, [1,2])" in s for s in scans if s not in full)
+    # The first two lines of each file are looked up beforehand, once, and joined from their stored copy.
+    assert len(scans) == 1 and "line_no" not in scans[0]
     assert len(re.findall(r"split\(rtrim\(line#\d+", final)) == 2  # log lines and distance lines, once each

@@ -7,7 +7,7 @@
   time, holds out a fifth of the trips by a hash of their line id, and reports
   the held-out error per class against a per-class mean baseline.
 * Demand forecasts fit a trend and a weekday effect to each busy route's
-  daily trips in the logged month and project the following week. All fits
+  daily trips in the logged months and project the following week. All fits
   come from grouped sums, so days without trips are counted as zero without
   materialising a route-by-day grid.
 """
@@ -26,9 +26,8 @@ from ..functions.money import TOLL_UNIT
 from ..functions.timekeys import exit_timestamp, file_month, period_date, period_key
 from ..operators.medians import weighted_median
 from ..operators.pricing import attach_distance
-from ..session import sized_broadcast
+from ..session import settled, settled_broadcast, sized_broadcast
 from . import inputs
-from .approx import heavy_routes
 from .sql_blocks import ALL_LOGS, WEIGHT_TRIPS, with_ctes
 
 ANOMALY_KEYS = ["entry_station", "exit_station", "vehicle_class"]
@@ -42,19 +41,21 @@ HOLDOUT_EVERY = 5
 # Routes with at least this share of all paid trips get a demand forecast.
 BUSY_ROUTE_SHARE = 0.001
 FORECAST_DAYS = 7
+# The toll model tells this many of the most frequent classes apart; the rest share one set of weights.
+MODEL_CLASSES = 100
 
 
 def toll_anomalies(trips: DataFrame) -> DataFrame:
     """Trips whose toll is more than 5 MADs from the median toll of their route and class."""
     units = trips.select("line_id", *ANOMALY_KEYS, F.col("toll_units").cast("double").alias("u"))
-    counts = units.groupBy(*ANOMALY_KEYS, "u").agg(F.count(F.lit(1)).alias("w"))
+    counts = settled(units.groupBy(*ANOMALY_KEYS, "u").agg(F.count(F.lit(1)).alias("w")))
     centre = weighted_median(counts, ANOMALY_KEYS, "u", "w").where(F.col("n") >= ANOMALY_MIN_TRIPS)
     centre = centre.select(*ANOMALY_KEYS, F.col("median").alias("m"))
     spread_rows = counts.join(centre, ANOMALY_KEYS).select(
         *ANOMALY_KEYS, F.abs(F.col("u") - F.col("m")).alias("d"), "w"
     )
     spread = weighted_median(spread_rows, ANOMALY_KEYS, "d", "w").select(*ANOMALY_KEYS, F.col("median").alias("mad"))
-    stats = sized_broadcast(centre.join(spread, ANOMALY_KEYS).where(F.col("mad") > 0))
+    stats = settled_broadcast(centre.join(spread, ANOMALY_KEYS).where(F.col("mad") > 0))
     flagged = units.join(stats, ANOMALY_KEYS).where(F.abs(F.col("u") - F.col("m")) > F.lit(ANOMALY_SPREAD) * F.col("mad"))
     scale = F.lit(float(TOLL_UNIT))
     return flagged.select(
@@ -90,11 +91,14 @@ def toll_predictions(trips: DataFrame) -> DataFrame:
     ``trips`` are paid trips with ``distance_m`` and ``matched``. Every trip is
     used: four fifths train the model, one fifth (by line id hash) tests it.
     """
-    rows = _prediction_features(trips)
+    rows = settled(_prediction_features(trips))
+    frequent = rows.groupBy("vehicle_class").count().orderBy(F.desc("count"), "vehicle_class").limit(MODEL_CLASSES)
+    frequent = frequent.select("vehicle_class", F.col("vehicle_class").alias("model_class"))
+    rows = rows.join(F.broadcast(frequent), "vehicle_class", "left").fillna("other", ["model_class"])
     train = rows.where(~F.col("held_out"))
     test = rows.where(F.col("held_out"))
     stages = [
-        StringIndexer(inputCol="vehicle_class", outputCol="class_ix", handleInvalid="keep"),
+        StringIndexer(inputCol="model_class", outputCol="class_ix", handleInvalid="keep"),
         StringIndexer(inputCol="weekday", outputCol="weekday_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["class_ix", "weekday_ix"], outputCols=["class_vec", "weekday_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["km"], outputCol="km_vec"),
@@ -153,17 +157,18 @@ def forecast_routes(
     day = period_date(period_key(F.col("exit_time"), "day"))
     t = F.datediff(day, F.lit(history_start))
     in_window = trips.withColumn("t", t).where((F.col("t") >= 0) & (F.col("t") < history_days))
-    busy = heavy_routes(in_window, share).select("entry_station", "exit_station", F.col("est_trips").alias("history_trips"))
     route_keys = ["entry_station", "exit_station"]
-    by_dow = (
-        in_window.join(sized_broadcast(busy.select(*route_keys)), route_keys, "left_semi")
-        .groupBy(*route_keys, F.weekday(day).alias("dow"))
-        .agg(F.count(F.lit(1)).cast("double").alias("s_yk"), F.sum("t").cast("double").alias("s_tyk"))
+    by_dow = settled(
+        in_window.groupBy(*route_keys, F.weekday(day).alias("dow")).agg(
+            F.count(F.lit(1)).cast("double").alias("s_yk"), F.sum("t").cast("double").alias("s_tyk")
+        )
     )
+    all_trips = by_dow.agg(F.sum("s_yk")).first()[0] or 0.0
     d = float(history_days)
     s_t = d * (d - 1) / 2
     s_tt = (d - 1) * d * (2 * d - 1) / 6
     fits = by_dow.groupBy(*route_keys).agg(F.sum("s_yk").alias("s_y"), F.sum("s_tyk").alias("s_ty"))
+    fits = fits.where(F.col("s_y") >= share * all_trips)
     slope = (F.lit(d) * F.col("s_ty") - F.lit(s_t) * F.col("s_y")) / F.lit(d * s_tt - s_t * s_t)
     fits = fits.withColumn("slope", slope).withColumn("level", (F.col("s_y") - F.col("slope") * F.lit(s_t)) / F.lit(d))
 
@@ -182,10 +187,10 @@ def forecast_routes(
                 F.lit(float(s_tk)).alias("s_tk"),
             )
         )
-    ahead = fits.select(*route_keys, "level", "slope", F.inline(F.array(*steps)))
-    joined = ahead.join(by_dow.select(*route_keys, "dow", "s_yk"), [*route_keys, "dow"], "left").join(
-        busy, route_keys
+    ahead = fits.select(
+        *route_keys, "level", "slope", F.col("s_y").cast("bigint").alias("history_trips"), F.inline(F.array(*steps))
     )
+    joined = ahead.join(by_dow.select(*route_keys, "dow", "s_yk"), [*route_keys, "dow"], "left")
     effect = F.when(
         F.col("n_k") > 0,
         (F.coalesce(F.col("s_yk"), F.lit(0.0)) - F.col("n_k") * F.col("level") - F.col("slope") * F.col("s_tk"))
@@ -202,21 +207,22 @@ def forecast_routes(
     )
 
 
-def logged_month(lines: DataFrame) -> tuple[dt.date, int]:
-    """First day and length of the latest month named by the log file names."""
-    month = lines.select(file_month(F.col("file_name")).alias("m")).agg(F.max("m")).first()[0]
-    if month is None:
+def logged_months(lines: DataFrame) -> tuple[dt.date, int]:
+    """First day and number of days from the earliest to the latest month named by the log file names."""
+    months = lines.select(file_month(F.col("file_name")).alias("m")).where(F.col("m").rlike("^[12][0-9]{3}-(0[1-9]|1[0-2])$"))
+    first, last = months.agg(F.min("m"), F.max("m")).first()
+    if first is None:
         raise ValueError("no log file name names a month")
-    year, mon = int(month[:4]), int(month[5:7])
-    start = dt.date(year, mon, 1)
+    start = dt.date(int(first[:4]), int(first[5:7]), 1)
+    year, mon = int(last[:4]), int(last[5:7])
     following = dt.date(year + (mon == 12), mon % 12 + 1, 1)
     return start, (following - start).days
 
 
 def route_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast daily paid trips of busy routes for the week after the logged month."""
+    """Forecast daily paid trips of busy routes for the week after the last logged month, from all logged months."""
     lines = inputs.tables.exit_log_lines(spark, root)
-    start, days = logged_month(lines)
+    start, days = logged_months(lines)
     return forecast_routes(inputs.weight_trips(spark, root), start, days).orderBy(
         "entry_station", "exit_station", "forecast_day"
     )

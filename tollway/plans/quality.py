@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.fields import HEADER_MARKERS
 from ..functions.timekeys import exit_timestamp, file_month, micros_between
 from ..operators.filters import QUARANTINE_REASONS, line_reason
-from ..session import sized_broadcast
+from ..session import settled_broadcast, sized_broadcast
 from ..sources import tables
 from ..sources.distances import build_distance_table, parse_distance_lines
 from ..sources.exit_log import parse_log_lines, read_all_logs
@@ -77,7 +77,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", "line", _fingerprint().alias("fp")
     )
     repeated = data.groupBy("fp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("fp")
-    candidates = data.join(sized_broadcast(repeated), "fp", "left_semi")
+    candidates = data.join(settled_broadcast(repeated), "fp", "left_semi")
     return (
         candidates.groupBy("line")
         .agg(
@@ -91,7 +91,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Exit log data lines whose exact text occurs more than once, within or across files."""
-    return repeated_lines(tables.exit_log_lines(spark, root)).orderBy("first_line_id")
+    return repeated_lines(tables.exit_log_lines(spark, root))
 
 
 def lateness(lines: DataFrame) -> DataFrame:

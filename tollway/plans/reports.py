@@ -40,7 +40,7 @@ from ..operators.filters import (
     required_fields,
 )
 from ..operators.pricing import SENTINEL, attach_distance, repriced_trips
-from ..session import sized_broadcast
+from ..session import settled_broadcast
 from ..sources.exit_log import ALL, CASH, ELECTRONIC, is_header, parse_log_lines, read_logs
 from ..sources.tariffs import DEFAULT_RATES, TRUCK_CLASSES, rate_units_column
 from ..sources import tables
@@ -142,7 +142,7 @@ def preset_reports(
     """
     heads = lines.where(F.col("line_no").isin(1, 2)).select("file_name", "line").distinct()
     parsed = parse_log_lines(lines, keep_line=True)
-    marked = parsed.join(sized_broadcast(heads.withColumn("_head", F.lit(True))), ["file_name", "line"], "left")
+    marked = parsed.join(settled_broadcast(heads.withColumn("_head", F.lit(True))), ["file_name", "line"], "left")
     typed = marked.withColumns(
         {"toll_value": as_double(F.col("toll")), "class_code": strict_int(F.col("vehicle_class"))}
     )

@@ -6,9 +6,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # Dimension tables up to this many rows are broadcast to every executor; larger ones are shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
+# The same by size: bytes of text and binary columns, and 16 for each other value.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -33,10 +36,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows and 256 MB; reads at most ``max_rows + 1`` rows."""
+    width = F.lit(0).cast("long")
+    for column in df.schema:
+        sized = isinstance(column.dataType, (StringType, BinaryType))
+        width += F.coalesce(F.octet_length(F.col(f"`{column.name}`")), F.lit(0)) + 8 if sized else F.lit(16)
+    rows, size = df.select(width.alias("width")).limit(max_rows + 1).agg(F.count("width"), F.sum("width")).first()
+    return rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` hinted for a broadcast join if its size is proven small, else left for a shuffle join."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's checkpoint folder, so that later steps do not repeat it."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def settled_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """:func:`sized_broadcast` for a side that is costly to compute: it is computed once, then measured and joined."""
+    return sized_broadcast(settled(df), max_rows)

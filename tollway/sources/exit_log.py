@@ -30,7 +30,7 @@ from ..functions.fields import (
     field,
     split_fields,
 )
-from ..session import sized_broadcast
+from ..session import settled_broadcast
 
 CASH = "cash"
 ELECTRONIC = "electronic"
@@ -86,7 +86,7 @@ def read_channel_log(lines: DataFrame, channel: str, keep_line: bool = False) ->
         raise ValueError(f"channel must be {CASH!r} or {ELECTRONIC!r}, not {channel!r}")
     files = lines.where(F.col("file_name").contains(tag))
     heads = files.where(F.col("line_no").isin(1, 2)).select("file_name", "line").distinct()
-    body = files.join(sized_broadcast(heads), ["file_name", "line"], "left_anti")
+    body = files.join(settled_broadcast(heads), ["file_name", "line"], "left_anti")
     parsed = parse_log_lines(body, keep_line)
     return parsed.where(F.col("width") == width).withColumn("channel", F.lit(channel))
 
