@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+
 from tests.llm.samples import ODD, documents
 from tollway.llm.html_text import BlockReader, block_features, extract_text, fit_field, page_texts, train_field
 from tollway.llm.language_id import document_languages, fit_languages, identify_languages, with_known_language
@@ -30,6 +32,17 @@ def test_language_of_odd_texts_and_foreign_scripts(spark, sf001):
     assert with_known_language(documents(spark, [])).count() == 0
 
 
+def test_small_language_keeps_its_runs_beside_a_large_alphabet(spark):
+    # Made-up texts: random signs give over two million different runs, the small language has one sentence.
+    signs = np.random.default_rng(3).integers(0x4E00, 0x9F00, (240, 10_000)).astype("<u2")
+    small = "quick brown foxes jump over lazy dogs"
+    rows = [(i, row.tobytes().decode("utf-16-le"), "aa", "a") for i, row in enumerate(signs)] + [(999, small, "zz", "a")]
+    models = fit_languages(documents(spark, rows))
+    assert models.languages == ["aa", "zz"]
+    (found,) = identify_languages(documents(spark, [(1, "lazy foxes jump", None, None)]), models).collect()
+    assert found.lang_pred == "zz" and found.accepted
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = document_quality(spark, sf001).join(labels(spark, sf001), "doc_id").where("held_out").collect()
     assert sum(r.predicted == r.quality for r in found) >= 0.93 * len(found)

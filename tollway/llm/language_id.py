@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from .text_arrays import text_slices
 
 ORDER = 4
 UNKNOWN = "und"
-# The model keeps at most this many runs of four characters, the most frequent ones: 16 bytes and one float per language each.
-MAX_RUNS = 2_000_000
+# A task passes its counts of a language on once it holds this many different runs of it.
+HELD_RUNS = 2_000_000
 # Rejection is calibrated on one in so many training texts, picked by their content.
 CALIBRATION_SHARE = 16
 # Texts above the highest calibrated cross-entropy by this many nats per character are rejected.
@@ -165,7 +166,7 @@ def kneser_ney(languages: list[str], runs: np.ndarray, counts: np.ndarray) -> La
         left = np.where(totals > 0, discount * kinds / np.maximum(totals, 1), 1.0)
         per_run = totals[np.searchsorted(contexts, runs >> np.uint64(16))]
         share = np.maximum(counts - discount, 0) / np.maximum(per_run, 1)
-        orders.append(_Order(runs, share, contexts, left))
+        orders.append(_Order(runs, share.astype(np.float32), contexts, left.astype(np.float32)))
     return LanguageModels(languages, orders[::-1], 1 << 16, np.full(len(languages), np.inf))
 
 
@@ -193,7 +194,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts.append((distinct, counts))
                 if len(parts) >= 8:
                     held[lang] = [merged(parts)]
-                    if len(held[lang][0][0]) > MAX_RUNS:
+                    if len(held[lang][0][0]) > HELD_RUNS:
                         yield emitted(lang)
     for lang in list(held):
         yield emitted(lang)
@@ -203,16 +204,18 @@ def fit_languages(labelled: DataFrame) -> LanguageModels:
     """Models of every language in ``labelled`` (columns text, lang), from all of its texts.
 
     Texts or languages that are null are left out. Without any labelled text the model has no language and finds none.
+    Every run counts, however rare: small languages and the discounts rest on runs seen once or twice. So the models
+    grow with the number of different runs, not of texts: 8 bytes and a 4-byte float per language for each run.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     counted = known.mapInArrow(_count_runs, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    table = counted.orderBy(F.desc("n"), "lang", "run").limit(MAX_RUNS).toPandas()
-    languages = sorted(table["lang"].unique())
+    table = counted.toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
     if not languages:
         return LanguageModels([], [], 1 << 16, np.zeros(0))
-    runs, where = np.unique(table["run"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
+    runs, where = np.unique(table["run"].to_numpy().view(np.uint64), return_inverse=True)
     counts = np.zeros((len(runs), len(languages)))
-    counts[where, np.searchsorted(languages, table["lang"].to_numpy(str))] = table["n"]
+    counts[where, pc.index_in(table["lang"], pa.array(languages)).to_numpy()] = table["n"].to_numpy()
     models = kneser_ney(languages, runs, counts)
     return _calibrated(models, known)
 
