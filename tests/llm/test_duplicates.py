@@ -75,6 +75,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert left.count() == len({c for _, n, c in got if n}) + sum(n == 0 for _, n, _ in got)
 
 
+def test_unrelated_texts_under_one_id_both_stay(spark):
+    rows = [(1, words(0, 40), "en", "a"), (1, words(500, 40), "en", "a"), (2, words(0, 41), "en", "a"), (3, words(500, 41), "en", "a")]
+    docs = stored(documents(spark, rows), "docs")
+    assert sorted((r.doc_id, r.text) for r in without_near_duplicates(docs).collect()) == sorted((i, t) for i, t, _, _ in rows[:2])
+
+
 def test_texts_with_one_prefix_link_past_the_first_of_them(spark):
     rows = []
     for k in range(60):

@@ -43,6 +43,7 @@ from .text_arrays import WordHasher, text_slices
 RARE_SETS = 8
 # The most frequent shingles, this many at most, are sent to every task (12 bytes each).
 MAX_FREQUENT = 1_000_000
+COMPONENT = "_component"
 
 
 def _frequency_keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
@@ -204,10 +205,11 @@ def _can_link(n: Column, at: Column, m: Column, other_at: Column) -> Column:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id and the row number ``_row_number``.
+    """One row per row of ``docs``: doc_id, n_shingles, component_id, the row number ``_row_number`` and ``_component``.
 
     ``component_id`` is the smallest doc_id that links lead to, the row's own
-    included. A text of one to four words has one shingle of all its words; a
+    included. Where ids repeat, unconnected documents can have the same one;
+    ``_component``, a row number, tells them apart. It is null without shingles. A text of one to four words has one shingle of all its words; a
     text without words, or null, has none and links with nothing. Rows that
     repeat an id or a text are separate documents. An empty table gives an empty result.
     """
@@ -285,9 +287,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     labelled = classes.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = labelled.join(smallest, "component").select("digest", "component_id")
+    named = labelled.join(smallest, "component").select("digest", "component_id", F.col("component").alias(COMPONENT))
     return profiles.select(ROW, "doc_id", "n", "digest").join(named, "digest", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), ROW
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), ROW, COMPONENT
     )
 
 
@@ -299,11 +301,11 @@ def _components(links: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates, with all their columns: of connected documents the one with the smallest id stays."""
     found = near_duplicates(docs).where("n_shingles > 0")
-    best = found.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW)).alias("best"), F.count(F.lit(1)).alias("rows"))
-    dropped = found.join(best.where("rows > 1"), "component_id").where(F.col(ROW) != F.col(f"best.{ROW}")).select(ROW)
+    best = found.groupBy(COMPONENT).agg(F.min(F.struct("doc_id", ROW)).alias("best"), F.count(F.lit(1)).alias("rows"))
+    dropped = found.join(best.where("rows > 1"), COMPONENT).where(F.col(ROW) != F.col(f"best.{ROW}")).select(ROW)
     return numbered(docs).join(dropped, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near duplicates of one another, directly or through others."""
-    return near_duplicates(documents(spark, root)).drop(ROW)
+    return near_duplicates(documents(spark, root)).drop(ROW, COMPONENT)
