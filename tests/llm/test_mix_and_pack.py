@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from tests.llm.samples import ODD, documents, words
-from tollway.llm.mixing import mixed_documents, mixed_sizes
+from tollway.llm.mixing import Mixture, mixed_documents, mixed_sizes
 from tollway.llm.packing import LENGTHS, pack_documents, packed_sequences
 from tollway.llm.tables import stored
 
@@ -45,6 +45,18 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(taken.values())
 
 
+def test_small_sources_get_all_their_passes_over_many_shards(spark):
+    rows = [(i, words(i, 100), "en", f"s{i:02}") for i in range(30)] + [(100 + i, words(i, 1_000), "en", "t") for i in range(60)]
+    docs = stored(documents(spark, rows), "docs")
+    pieces = Mixture(docs, weights=(1.0,), shard_slots=16).pieces.collect()
+    taken, slots = defaultdict(int), defaultdict(set)
+    for r in pieces:
+        taken[r.place] += r.n_words
+        slots[r.shard].add((r.place, r.slot))
+    assert [taken[place] for place in range(30)] == [300] * 30
+    assert len(slots) > 20 and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+
+
 def test_packing_covers_every_word_once_within_the_lengths(spark):
     docs = stored(documents(spark, ODD + [(100 + i, words(i, 1 + 37 * i % 700), "en", "a") for i in range(300)]), "docs")
     sequences = defaultdict(list)

@@ -1,8 +1,8 @@
 """Mixing sources to target weights.
 
 The words of each source form one long stream, cut into blocks of fixed length.
-The mix is laid out in shards of equal size. Each shard draws how many of its
-slots every source gets, and the slots of a source, numbered through all
+The mix is laid out in shards of equal size, over which the slots of every
+source are spread evenly, so that their sum meets its target. The slots of a source, numbered through all
 shards, are mapped to its blocks by a pseudorandom permutation of the block
 numbers, a new one for each pass over the source. Joining slots and blocks by
 number gives the pieces of documents that the mix takes.
@@ -72,52 +72,33 @@ def _permuted(index: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), index, swap_or_not)
 
 
-def _slots(sources: DataFrame, block_words: int, shard_slots: int, max_passes: int, seed: int) -> DataFrame:
+def _slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
     """One row per slot of the mix: shard, slot (numbered within its source), place, pass and block.
 
-    A shard gives every source the whole part of its expected slots; the slots
-    left over are drawn one by one, with the fractions as odds.
+    A source gets its target in whole slots; a fraction of a slot is rounded up or down by lot, with the fraction as
+    odds. Every shard gets an equal whole number of them. Those left over, fewer than there are shards, go to shards
+    in a row of one shuffled circle, each source going on where the last one ended, so shards differ by one slot at most.
     """
     blocks = F.ceil(F.col("source_size") / block_words)
+    lot = F.pmod(F.xxhash64(F.lit(seed), F.col("place")), F.lit(1 << 52)) / float(1 << 52)
+    # Rounding first keeps a whole number of slots whole.
+    slots = F.round(F.col("target") / F.col("source_size") * blocks, 6)
     expected = sources.where(F.col("source_size") > 0).select(
-        "place", blocks.cast("bigint").alias("blocks"), (F.col("target") / F.col("source_size") * blocks).alias("slots")
+        "place", blocks.cast("bigint").alias("blocks"), F.floor(slots + lot).cast("bigint").alias("slots")
     )
     everything = Window.partitionBy()
+    earlier = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     per_shard = (
         expected.withColumn("shards", F.greatest(F.ceil(F.sum("slots").over(everything) / shard_slots), F.lit(1)).cast("bigint"))
         .withColumn("whole", F.floor(F.col("slots") / F.col("shards")))
-        .withColumn("part", F.col("slots") / F.col("shards") - F.col("whole"))
+        .withColumn("over", F.col("slots") % F.col("shards"))
+        .withColumn("from", F.coalesce(F.sum("over").over(earlier), F.lit(0)))
     )
     shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)).alias("shard")
-    given = per_shard.select("place", shard, F.col("whole").alias("n"))
-    odds = per_shard.agg(F.max("shards").alias("shards"), F.sort_array(F.collect_list(F.struct("place", "part"))).alias("parts")).where(
-        F.col("shards").isNotNull()
+    on_circle = F.pmod(_permuted(F.col("shard"), F.col("shards"), F.lit(seed)) - F.col("from"), F.col("shards"))
+    counts = per_shard.select("place", "shards", "whole", "over", "from", shard).select(
+        "place", "shard", (F.col("whole") + (on_circle < F.col("over")).cast("bigint")).alias("n")
     )
-    draws = F.aggregate("parts", F.lit(0.0), lambda total, x: total + x["part"])
-
-    def uniform(*key: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 52)) / float(1 << 52)
-
-    drawn = (
-        odds.select(shard, "parts", draws.alias("total"))
-        .withColumn("n_draws", F.floor(F.col("total") + uniform(F.col("shard"))).cast("int"))
-        .where(F.col("n_draws") > 0)
-        .select("shard", "parts", "total", F.explode(F.sequence(F.lit(1), F.col("n_draws"))).alias("draw"))
-        .withColumn("left", uniform(F.col("shard"), F.col("draw")) * F.col("total"))
-        .select(
-            F.aggregate(
-                "parts",
-                F.struct(F.col("left").alias("left"), F.lit(-1).cast("bigint").alias("place")),
-                lambda at, x: F.struct(
-                    (at["left"] - x["part"]).alias("left"),
-                    F.when((at["left"] >= 0) & (x["part"] > 0), x["place"]).otherwise(at["place"]).alias("place"),
-                ),
-            )["place"].alias("place"),
-            "shard",
-            F.lit(1).cast("bigint").alias("n"),
-        )
-    )
-    counts = given.unionByName(drawn).groupBy("place", "shard").agg(F.sum("n").alias("n"))
     before = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("n").over(before), F.lit(0))
     slot = F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot")
@@ -132,7 +113,6 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, max_passes: i
         .repartition(tasks, "place", "shard")
         .select("place", "shard", "blocks", slot)
         .withColumn("pass", turn)
-        .where(F.col("pass") < max_passes)
         .withColumn("block", _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("place"), F.col("pass")))
         .select("shard", "slot", "place", "pass", "block")
         .repartition("place", "block")
@@ -165,7 +145,7 @@ class Mixture:
         blocks = laid.select(ROW, "place", "start", "size", F.explode(F.sequence(first, last)).alias("block")).select(
             ROW, "place", "block", (begin - F.col("start")).alias("from_word"), (end - begin).alias("n_words")
         ).repartition("place", "block")
-        self.pieces = _slots(targets, block_words, shard_slots, max_passes, seed).join(blocks, ["place", "block"])
+        self.pieces = _slots(targets, block_words, shard_slots, seed).join(blocks, ["place", "block"])
 
     @staticmethod
     def _laid(sliced: DataFrame) -> DataFrame:
