@@ -50,6 +50,21 @@ def test_template_of_known_bad_urls_is_rejected(spark):
     assert got["/news/5"].verdict == "allow"
 
 
+def _verdicts(spark, urls, rules):
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).collect()
+    return {r.path: r.verdict for r in rows}
+
+
+def test_pages_without_a_rule_do_not_speak_for_a_template(spark):
+    from tollway.llm.url_filter import Rule
+
+    # Half of the shop's pages have a rule, and all of those are blocked.
+    urls = [f"http://h.com/shop/item-{a}{b}" for a in "abcdefghij" for b in "abcdefghij"] + [f"http://h.com/news/{i}" for i in range(100)]
+    got = _verdicts(spark, urls, [Rule("h.com", f"/shop/item-{a}", "block") for a in "abcde"])
+    assert {v for path, v in got.items() if path.startswith("/shop/")} == {"block"}
+    assert {v for path, v in got.items() if path.startswith("/news/")} == {"allow"}
+
+
 def test_neighbours_reach_recall_and_handle_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3_000, 16)) * rng.uniform(0.5, 2, size=(3_000, 1))

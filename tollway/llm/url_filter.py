@@ -4,9 +4,9 @@ Rules name a host with a path prefix and block or allow it. For URLs without a
 rule, the paths of each host form a tree of templates: segments that vary, such
 as numbers, become wildcards, and so do the children of a node that has too
 many. Branches of a node whose children look alike and that are blocked about
-as often are merged. A template is rejected when nearly all of its URLs are
-known to be bad, with the share of the whole corpus as prior, so that a few bad
-URLs do not condemn a template and unknown hosts stay.
+as often are merged. A template is rejected when nearly all of its URLs that
+have a rule are blocked, with the share of the whole corpus as prior, so that a
+few bad URLs do not condemn a template. Templates without such URLs stay.
 
 All of it is DataFrame expressions, and only counts per template are shuffled.
 """
@@ -43,7 +43,7 @@ RULES = (
 DEPTH = 3
 # A node with more different children than this has a variable segment there.
 MAX_CHILDREN = 50
-# The prior weighs as much as this many URLs.
+# The prior weighs as much as this many URLs with a rule.
 PRIOR_URLS = 5.0
 REJECTED_SHARE = 0.9
 WILDCARD = "*"
@@ -78,12 +78,12 @@ def _segments(path: Column) -> Column:
 
 
 def _template_tree(urls: DataFrame) -> DataFrame:
-    """For each host and segment list in ``urls`` (host, segments, bad): the template it belongs to.
+    """For each host and segment list in ``urls`` (host, segments, ruled, bad): the template it belongs to.
 
     Works on counts per host and segment list. Level by level, from the host
     down, a node's children get the names under which they are told apart.
     """
-    tree = urls.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("urls"), F.sum("bad").alias("bad"))
+    tree = urls.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("urls"), F.sum("ruled").alias("ruled"), F.sum("bad").alias("bad"))
     tree = tree.withColumn("template", F.array().cast("array<string>"))
     for level in range(DEPTH):
         node = Window.partitionBy("host", "template")
@@ -94,12 +94,12 @@ def _template_tree(urls: DataFrame) -> DataFrame:
             .withColumn("children", F.size(F.collect_set("segment").over(node)))
             .withColumn("segment", F.when(F.col("children") > MAX_CHILDREN, WILDCARD).otherwise(F.col("segment")))
             .withColumn("shape", F.sort_array(F.collect_set(below).over(branch)))
-            .withColumn("tenths", F.round(10 * F.sum("bad").over(branch) / F.sum("urls").over(branch)))
+            .withColumn("tenths", F.round(10 * F.try_divide(F.sum("bad").over(branch), F.sum("ruled").over(branch))))
         )
         alike = Window.partitionBy("host", "template", "shape", "tenths")
         name = F.when(F.col("segment") == "", "").otherwise(F.min("segment").over(alike))
         tree = tree.withColumn("name", name).withColumn("template", F.concat("template", F.array("name"))).drop("name")
-    return tree.select("host", "segments", "template", "urls", "bad")
+    return tree.select("host", "segments", "template", "ruled", "bad")
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -114,13 +114,14 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     found = split.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).select(
         "page_id", "host", "path", "found.rule", "found.verdict", _segments(F.col("path")).alias("segments")
     )
-    bad = F.when(F.col("verdict") == BLOCK, 1).otherwise(0)
-    tree = _template_tree(found.where("host != ''").select("host", "segments", bad.alias("bad")))
+    ruled, bad = F.col("rule").isNotNull().cast("int"), F.when(F.col("verdict") == BLOCK, 1).otherwise(0)
+    tree = _template_tree(found.where("host != ''").select("host", "segments", ruled.alias("ruled"), bad.alias("bad")))
     template = Window.partitionBy("host", "template")
     corpus = found.where("host != ''").agg((F.sum(bad) / F.count(F.lit(1))).alias("share")).first()["share"] or 0.0
-    share = (F.sum("bad").over(template) + PRIOR_URLS * corpus) / (F.sum("urls").over(template) + PRIOR_URLS)
-    judged = tree.select("host", "segments", F.array_join("template", "/").alias("template"), share.alias("bad_share"))
-    learned = F.when(F.col("bad_share") >= REJECTED_SHARE, BLOCK).otherwise(ALLOW)
+    known = F.sum("ruled").over(template)
+    share = (F.sum("bad").over(template) + PRIOR_URLS * corpus) / (known + PRIOR_URLS)
+    judged = tree.select("host", "segments", F.array_join("template", "/").alias("template"), share.alias("bad_share"), known.alias("known"))
+    learned = F.when((F.col("known") > 0) & (F.col("bad_share") >= REJECTED_SHARE), BLOCK).otherwise(ALLOW)
     return found.join(judged, ["host", "segments"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "template", "bad_share"
     )
