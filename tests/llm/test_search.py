@@ -65,6 +65,17 @@ def test_pages_without_a_rule_do_not_speak_for_a_template(spark):
     assert {v for path, v in got.items() if path.startswith("/news/")} == {"allow"}
 
 
+@pytest.mark.parametrize("sections", [3, 60])
+def test_a_bad_section_is_told_apart_among_any_number_of_sections(spark, sections):
+    from tollway.llm.url_filter import Rule
+
+    names = [f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh"][:sections]
+    urls = [f"http://h.com/bad/{i}" for i in range(1_200)] + [f"http://h.com/{name}/{i}" for name in names for i in range(25)]
+    got = _verdicts(spark, [*urls, "http://h.com/bad/new"], [Rule("h.com", f"/bad/{i}", "block") for i in range(1, 10)])
+    assert {v for path, v in got.items() if path.startswith("/bad/")} == {"block"}
+    assert {v for path, v in got.items() if not path.startswith("/bad/")} == {"allow"}
+
+
 def test_neighbours_reach_recall_and_handle_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3_000, 16)) * rng.uniform(0.5, 2, size=(3_000, 1))

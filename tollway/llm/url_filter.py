@@ -2,8 +2,7 @@
 
 Rules name a host with a path prefix and block or allow it. For URLs without a
 rule, the paths of each host form a tree of templates: segments that vary, such
-as numbers, become wildcards, and so do the children of a node that has too
-many. Branches of a node whose children look alike and that are blocked about
+as numbers, become wildcards, and so do those that few URLs have. Branches of a node whose children look alike and that are blocked about
 as often are merged. A template is rejected when nearly all of its URLs that
 have a rule are blocked, with the share of the whole corpus as prior, so that a
 few bad URLs do not condemn a template. Templates without such URLs stay.
@@ -41,8 +40,8 @@ RULES = (
 
 # Templates describe the first segments of a path; what follows counts as one more, variable segment.
 DEPTH = 3
-# A node with more different children than this has a variable segment there.
-MAX_CHILDREN = 50
+# A child of a node with fewer URLs than this is too rare for a branch of its own.
+BRANCH_URLS = 20
 # The prior weighs as much as this many URLs with a rule.
 PRIOR_URLS = 5.0
 REJECTED_SHARE = 0.9
@@ -86,13 +85,12 @@ def _template_tree(urls: DataFrame) -> DataFrame:
     tree = urls.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("urls"), F.sum("ruled").alias("ruled"), F.sum("bad").alias("bad"))
     tree = tree.withColumn("template", F.array().cast("array<string>"))
     for level in range(DEPTH):
-        node = Window.partitionBy("host", "template")
         branch = Window.partitionBy("host", "template", "segment")
         below = F.element_at("segments", level + 2)
         tree = (
             tree.withColumn("segment", F.element_at("segments", level + 1))
-            .withColumn("children", F.size(F.collect_set("segment").over(node)))
-            .withColumn("segment", F.when(F.col("children") > MAX_CHILDREN, WILDCARD).otherwise(F.col("segment")))
+            .withColumn("size", F.sum("urls").over(branch))
+            .withColumn("segment", F.when((F.col("segment") != "") & (F.col("size") < BRANCH_URLS), WILDCARD).otherwise(F.col("segment")))
             .withColumn("shape", F.sort_array(F.collect_set(below).over(branch)))
             .withColumn("tenths", F.round(10 * F.try_divide(F.sum("bad").over(branch), F.sum("ruled").over(branch))))
         )
