@@ -76,6 +76,18 @@ def test_a_bad_section_is_told_apart_among_any_number_of_sections(spark, section
     assert {v for path, v in got.items() if not path.startswith("/bad/")} == {"allow"}
 
 
+def test_no_task_takes_all_paths_of_a_host(spark):
+    from tollway.llm import url_filter
+
+    schema = "host string, node array<string>, segments array<string>, urls bigint, ruled bigint, bad bigint"
+    rows = [("h.com", [], [name, "x"], n, 0, 0) for name, n in (("a", 30), ("b", 40), ("c", 1), ("d", 2))]
+    branches = url_filter._branches(spark.createDataFrame(rows, schema), 0)
+    plan = branches._jdf.queryExecution().toString()
+    assert "Window" not in plan and "collect_" not in plan
+    # The rare children share the wildcard; all look alike, so they form one branch.
+    assert {(r.segment, r.name, r.urls) for r in branches.collect()} == {(s, "*", 73) for s in "abcd"}
+
+
 def test_neighbours_reach_recall_and_handle_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3_000, 16)) * rng.uniform(0.5, 2, size=(3_000, 1))

@@ -13,12 +13,13 @@ All of it is DataFrame expressions, and only counts per template are shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import pages
+from .tables import pages, stored
 
 BLOCK, ALLOW = "block", "allow"
 
@@ -69,35 +70,59 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """``DEPTH`` + 1 segments of ``path`` with variable ones as wildcards; absent ones are empty."""
+    """The first ``DEPTH`` segments of ``path`` with variable ones as wildcards, and one wildcard for all deeper ones."""
     parts = F.split(F.regexp_replace(path, "^/", ""), "/")
     shown = F.transform(F.slice(parts, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 32), WILDCARD).otherwise(s))
-    deeper = F.when(F.size(parts) > DEPTH, WILDCARD).otherwise("")
-    return F.concat(shown, F.array_repeat(F.lit(""), F.lit(DEPTH) - F.size(shown)), F.array(deeper))
+    return F.when(F.size(parts) > DEPTH, F.concat(shown, F.array(F.lit(WILDCARD)))).otherwise(shown)
+
+
+def _branches(paths: DataFrame, level: int) -> DataFrame:
+    """The children of each node in ``paths`` (host, node, segments, urls, ruled, bad) and the branch each belongs to.
+
+    Columns: host, node, segment, name, and the branch's urls, ruled, bad and
+    length, its longest path. Only counts are grouped and joined, so the paths
+    of a large host are spread over all tasks.
+    """
+
+    def segment(at: int) -> Column:
+        return F.coalesce(F.get("segments", F.lit(at)), F.lit(""))
+
+    sums = [F.sum("urls").alias("urls"), F.sum("ruled").alias("ruled"), F.sum("bad").alias("bad"), F.max("length").alias("length")]
+    pairs = paths.withColumns({"segment": segment(level), "below": segment(level + 1), "length": F.size("segments")})
+    pairs = pairs.groupBy("host", "node", "segment", "below").agg(*sums)
+    rare = (F.col("segment") != "") & (F.sum("urls") < BRANCH_URLS)
+    children = pairs.groupBy("host", "node", "segment").agg(F.when(rare, WILDCARD).otherwise(F.col("segment")).alias("child"))
+    merged = pairs.join(children, ["host", "node", "segment"]).groupBy("host", "node", "child", "below").agg(*sums)
+    looks = merged.groupBy("host", "node", "child").agg(*sums, F.bit_xor(F.xxhash64("below")).alias("shape"))
+    tenths = F.coalesce(F.round(10 * F.try_divide("bad", "ruled")), F.lit(-1.0))
+    looks = looks.withColumns({"tenths": tenths, "ends": F.col("child") == ""})
+    alike = ["host", "node", "ends", "shape", "tenths"]
+    names = looks.groupBy(alike).agg(F.min("child").alias("name"), *sums)
+    return children.join(looks.select("child", *alike), ["host", "node", "child"]).join(names, alike).select(
+        "host", "node", "segment", "name", "urls", "ruled", "bad", "length"
+    )
 
 
 def _template_tree(urls: DataFrame) -> DataFrame:
-    """For each host and segment list in ``urls`` (host, segments, ruled, bad): the template it belongs to.
+    """For each host and segment list in ``urls`` (host, segments, ruled, bad): its template, with the template's ruled and bad URLs.
 
-    Works on counts per host and segment list. Level by level, from the host
-    down, a node's children get the names under which they are told apart.
+    Level by level, from the host down, a node's children get the names under
+    which they are told apart. A node is split further only while it has both
+    blocked URLs and some without a rule, as no other split changes a verdict.
     """
-    tree = urls.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("urls"), F.sum("ruled").alias("ruled"), F.sum("bad").alias("bad"))
-    tree = tree.withColumn("template", F.array().cast("array<string>"))
-    for level in range(DEPTH):
-        branch = Window.partitionBy("host", "template", "segment")
-        below = F.element_at("segments", level + 2)
-        tree = (
-            tree.withColumn("segment", F.element_at("segments", level + 1))
-            .withColumn("size", F.sum("urls").over(branch))
-            .withColumn("segment", F.when((F.col("segment") != "") & (F.col("size") < BRANCH_URLS), WILDCARD).otherwise(F.col("segment")))
-            .withColumn("shape", F.sort_array(F.collect_set(below).over(branch)))
-            .withColumn("tenths", F.round(10 * F.try_divide(F.sum("bad").over(branch), F.sum("ruled").over(branch))))
-        )
-        alike = Window.partitionBy("host", "template", "shape", "tenths")
-        name = F.when(F.col("segment") == "", "").otherwise(F.min("segment").over(alike))
-        tree = tree.withColumn("name", name).withColumn("template", F.concat("template", F.array("name"))).drop("name")
-    return tree.select("host", "segments", "template", "ruled", "bad")
+    counts = urls.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("urls"), F.sum("ruled").alias("ruled"), F.sum("bad").alias("bad"))
+    paths = stored(counts.withColumn("node", F.array().cast("array<string>")), "url-paths")
+    done, level = [], 0
+    while True:
+        branches = _branches(paths, level).withColumnsRenamed({"urls": "all_urls", "ruled": "all_ruled", "bad": "all_bad"})
+        split = paths.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit(""))).join(branches, ["host", "node", "segment"])
+        more = (F.col("all_bad") > 0) & (F.col("all_ruled") < F.col("all_urls")) & (F.col("length") > level + 1)
+        split = stored(split.withColumns({"node": F.concat("node", F.array("name")), "more": more}).drop("segment", "name", "length"), "url-paths")
+        done.append(split.where("not more").select("host", "segments", F.col("node").alias("template"), F.col("all_ruled").alias("ruled"), F.col("all_bad").alias("bad")))
+        paths = split.where("more").select("host", "node", "segments", "urls", "ruled", "bad")
+        if paths.isEmpty():
+            return reduce(DataFrame.union, done)
+        level += 1
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -114,11 +139,9 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
     ruled, bad = F.col("rule").isNotNull().cast("int"), F.when(F.col("verdict") == BLOCK, 1).otherwise(0)
     tree = _template_tree(found.where("host != ''").select("host", "segments", ruled.alias("ruled"), bad.alias("bad")))
-    template = Window.partitionBy("host", "template")
     corpus = found.where("host != ''").agg((F.sum(bad) / F.count(F.lit(1))).alias("share")).first()["share"] or 0.0
-    known = F.sum("ruled").over(template)
-    share = (F.sum("bad").over(template) + PRIOR_URLS * corpus) / (known + PRIOR_URLS)
-    judged = tree.select("host", "segments", F.array_join("template", "/").alias("template"), share.alias("bad_share"), known.alias("known"))
+    share = (F.col("bad") + PRIOR_URLS * corpus) / (F.col("ruled") + PRIOR_URLS)
+    judged = tree.select("host", "segments", F.array_join("template", "/").alias("template"), share.alias("bad_share"), F.col("ruled").alias("known"))
     learned = F.when((F.col("known") > 0) & (F.col("bad_share") >= REJECTED_SHARE), BLOCK).otherwise(ALLOW)
     return found.join(judged, ["host", "segments"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "template", "bad_share"
