@@ -76,6 +76,15 @@ def test_a_bad_section_is_told_apart_among_any_number_of_sections(spark, section
     assert {v for path, v in got.items() if not path.startswith("/bad/")} == {"allow"}
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    from tollway.llm.url_filter import Rule
+
+    urls = [f"http://h.com/a/b/c/d/{name}/{i}" for name in ("bad", "good") for i in range(200)]
+    got = _verdicts(spark, urls, [Rule("h.com", f"/a/b/c/d/bad/{i}", "block") for i in range(1, 10)])
+    assert {v for path, v in got.items() if "/bad/" in path} == {"block"}
+    assert {v for path, v in got.items() if "/good/" in path} == {"allow"}
+
+
 def test_no_task_takes_all_paths_of_a_host(spark):
     from tollway.llm import url_filter
 

@@ -39,8 +39,6 @@ RULES = (
     Rule("org", "/fr/", ALLOW),
 )
 
-# Templates describe the first segments of a path; what follows counts as one more, variable segment.
-DEPTH = 3
 # A child of a node with fewer URLs than this is too rare for a branch of its own.
 BRANCH_URLS = 20
 # The prior weighs as much as this many URLs with a rule.
@@ -70,10 +68,9 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """The first ``DEPTH`` segments of ``path`` with variable ones as wildcards, and one wildcard for all deeper ones."""
+    """The segments of ``path`` with variable ones as wildcards."""
     parts = F.split(F.regexp_replace(path, "^/", ""), "/")
-    shown = F.transform(F.slice(parts, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 32), WILDCARD).otherwise(s))
-    return F.when(F.size(parts) > DEPTH, F.concat(shown, F.array(F.lit(WILDCARD)))).otherwise(shown)
+    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 32), WILDCARD).otherwise(s))
 
 
 def _branches(paths: DataFrame, level: int) -> DataFrame:
