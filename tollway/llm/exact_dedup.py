@@ -105,7 +105,7 @@ def exact_duplicates(
     that repeat that id as well, the first. Only the two named columns are read.
     An empty table gives an empty result. ``table_bytes`` bounds the text in one hash table.
     """
-    rows = numbered(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")))
+    rows = numbered(docs).select(ROW, F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     folded = stored(
         rows.select(ROW, "text").mapInArrow(_fold_input(table_bytes), _FOLDED_DDL), "folded-texts"
     )
@@ -148,8 +148,9 @@ def exact_duplicates(
 
 def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
-    dropped = exact_duplicates(docs, id_column, text_column).where(~F.col("kept")).select(ROW)
-    return numbered(docs).join(dropped, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = numbered(docs)
+    dropped = exact_duplicates(rows, id_column, text_column).where(~F.col("kept")).select(ROW)
+    return rows.join(dropped, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -25,11 +25,14 @@ from .tables import ROW, numbered
 from .text_arrays import text_slices
 
 ORDER = 4
+# Models are learned from about this many labelled texts per language.
+TRAINING_TEXTS = 5_000
+HASH_RANGE = 1 << 30
 UNKNOWN = "und"
 # A task passes its counts of a language on once it holds this many different runs of it.
 HELD_RUNS = 2_000_000
 # Rejection is calibrated on one in so many training texts, picked by their content.
-CALIBRATION_SHARE = 16
+CALIBRATION_SHARE = 4
 # Texts above the highest calibrated cross-entropy by this many nats per character are rejected.
 REJECTION_MARGIN = 1.0
 
@@ -180,7 +183,7 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def emitted(lang: str) -> pa.RecordBatch:
         runs, counts = merged(held.pop(lang))
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(runs)), pa.array(runs.view(np.int64)), pa.array(counts)], ["lang", "run", "n"])
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(runs), pa.string()), pa.array(runs.view(np.int64)), pa.array(counts)], ["lang", "run", "n"])
 
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -200,14 +203,20 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield emitted(lang)
 
 
-def fit_languages(labelled: DataFrame) -> LanguageModels:
-    """Models of every language in ``labelled`` (columns text, lang), from all of its texts.
+def fit_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModels:
+    """Models of every language in ``labelled`` (columns text, lang), from about ``texts`` of its texts per language.
 
     Texts or languages that are null are left out. Without any labelled text the model has no language and finds none.
-    Every run counts, however rare: small languages and the discounts rest on runs seen once or twice. So the models
-    grow with the number of different runs, not of texts: 8 bytes and a 4-byte float per language for each run.
+    The texts are picked by their hash; a language with fewer gives all of them. Every run they hold counts, however
+    rare: small languages and the discounts rest on runs seen once or twice. Since the texts are bounded, so are the
+    models that reach the driver and every task, whatever the size of the corpus.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
+    rows = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    crowded = {lang: int(HASH_RANGE * texts / n) for lang, n in rows.items() if n > texts}
+    if crowded:
+        share = F.create_map(*[F.lit(x) for pair in crowded.items() for x in pair])
+        known = known.where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < F.coalesce(share[F.col("lang")], F.lit(HASH_RANGE)))
     counted = known.mapInArrow(_count_runs, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     table = counted.toArrow()
     languages = sorted(table["lang"].unique().to_pylist())
@@ -286,8 +295,9 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     models = fit_languages(docs)
     if not models.languages:
         return docs
-    rejected = identify_languages(numbered(docs), models, ROW).where(~F.col("accepted")).select(ROW)
-    return numbered(docs).join(rejected, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = numbered(docs)
+    rejected = identify_languages(rows, models, ROW).where(~F.col("accepted")).select(ROW)
+    return rows.join(rejected, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

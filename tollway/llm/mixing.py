@@ -178,10 +178,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A row's text holds the words taken in that pass, in order; a document taken
     whole keeps its text as it is. ``n_chars``, if there, follows the text.
     """
-    runs = Mixture(docs).pieces.groupBy(ROW, "pass").agg(
+    rows = numbered(docs)
+    runs = Mixture(rows).pieces.groupBy(ROW, "pass").agg(
         F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("_runs")
     )
-    joined = numbered(docs).join(runs.drop("pass"), ROW)
+    joined = rows.join(runs.drop("pass"), ROW)
     words = words_with_gaps(F.col("text"))
     part = F.array_join(F.transform("_runs", lambda r: words_from(F.col("_words"), r["from_word"], r["n_words"])), "")
     whole = F.col("_taken") == word_count(F.col("text"))

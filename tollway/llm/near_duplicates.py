@@ -214,7 +214,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeat an id or a text are separate documents. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    texts = numbered(docs.select("doc_id", "text"))
+    texts = numbered(docs).select("doc_id", "text", ROW)
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
     profiles = stored(
         texts.select(ROW, "doc_id", "text").mapInArrow(
@@ -300,10 +300,11 @@ def _components(links: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates, with all their columns: of connected documents the one with the smallest id stays."""
-    found = near_duplicates(docs).where("n_shingles > 0")
+    rows = numbered(docs)
+    found = near_duplicates(rows).where("n_shingles > 0")
     best = found.groupBy(COMPONENT).agg(F.min(F.struct("doc_id", ROW)).alias("best"), F.count(F.lit(1)).alias("rows"))
     dropped = found.join(best.where("rows > 1"), COMPONENT).where(F.col(ROW) != F.col(f"best.{ROW}")).select(ROW)
-    return numbered(docs).join(dropped, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.join(dropped, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

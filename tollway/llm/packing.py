@@ -130,29 +130,15 @@ def packed_sequences(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataF
 
     Pieces are joined by a line break in the order of their offsets; ``doc_ids`` names the document of each.
     """
-    pieces = pack_documents(docs, lengths).groupBy(ROW).agg(
-        F.collect_list(F.struct("sequence_id", "length", "offset", "from_word", "n_words")).alias("pieces")
-    )
-    cut = (
-        numbered(docs)
-        .select(ROW, "doc_id", words_with_gaps(F.col("text")).alias("words"))
-        .join(pieces, ROW)
-        .select(
-            "doc_id",
-            F.explode(
-                F.transform(
-                    "pieces",
-                    lambda p: F.struct(
-                        p["sequence_id"].alias("sequence_id"),
-                        p["length"].alias("length"),
-                        p["n_words"].alias("n_words"),
-                        p["offset"].alias("offset"),
-                        words_from(F.col("words"), p["from_word"], p["n_words"]).alias("text"),
-                    ),
-                )
-            ).alias("piece"),
-        )
-        .select("doc_id", "piece.*")
+    rows = numbered(docs)
+    piece = F.struct("sequence_id", "length", "offset", "from_word", "n_words")
+    pieces = stored(pack_documents(rows, lengths).groupBy(ROW).agg(F.collect_list(piece).alias("pieces")), "document-pieces")
+    # The text itself is joined. Only a document in several pieces is then split into words.
+    placed = rows.select(ROW, "doc_id", "text").join(pieces, ROW)
+    placed = placed.withColumn("words", F.when(F.size("pieces") > 1, words_with_gaps(F.col("text"))))
+    part = words_from(F.col("words"), F.col("piece.from_word"), F.col("piece.n_words"))
+    cut = placed.select("doc_id", "text", "words", F.explode("pieces").alias("piece")).select(
+        "doc_id", "piece.sequence_id", "piece.length", "piece.offset", "piece.n_words", F.when(F.col("words").isNull(), F.col("text")).otherwise(part).alias("text")
     )
     part = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
     return (

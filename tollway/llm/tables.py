@@ -11,6 +11,8 @@ from ..session import checkpoint_dir
 from ..sources.tables import read_table
 
 ROW = "_row_number"
+# A row number holds its file above and its place in the file in this many bits.
+FILE_BITS = 40
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,13 +26,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _is_file_scan(df: DataFrame) -> bool:
+    """Whether ``df`` is a table read from files with at most columns picked and rows filtered, so that rows have a place in a file."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName().startswith(("LogicalRelation", "Relation"))
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a number per row in ``_row_number``, so rows that repeat an id stay apart.
 
-    The number comes from the row's place in its input partition, so ``df``
-    must be read from stored tables, which give the same places each time.
+    The number is the row's file and its place in that file. It stays the same
+    however a cluster splits the files among its tasks, so a table can be read
+    again under the same numbers after executors come or go. What is not read
+    from Parquet files is stored once first. A table that already has the column is returned as it is.
     """
-    return df.withColumn(ROW, F.monotonically_increasing_id())
+    if ROW in df.columns:
+        return df
+    if not _is_file_scan(df):
+        df = stored(df, "rows")
+    files = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())
+    if len(files) == 1:
+        return df.withColumn(ROW, F.col("_metadata.row_index"))
+    paths = df.sparkSession.createDataFrame([(f, i << FILE_BITS) for i, f in enumerate(files)], "_file string, _first_row bigint")
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return placed.join(F.broadcast(paths), "_file").select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_first_row") + F.col("_place")).alias(ROW)
+    )
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
