@@ -69,3 +69,8 @@ def embeddings(spark: SparkSession, root: str) -> DataFrame:
 def labels(spark: SparkSession, root: str) -> DataFrame:
     """Quality labels of some documents: doc_id, quality (1 good, 0 bad)."""
     return read_table(spark, root, "labels")
+
+
+def conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Turns of conversations: conv_id, turn, role, text."""
+    return read_table(spark, root, "conversations")
