@@ -34,6 +34,8 @@ HEADER_MARKERS = ("TOLLRATEVER", "-----------")
 # File name parts that name the payment channel of a log file.
 CASH_FILE_TAG = "exlistcash"
 ELECTRONIC_FILE_TAG = "exlistelec"
+# File name parts of logs that were uploaded again.
+REUPLOAD_TAGS = ("exlistcashre", "exlistelecre")
 
 # 0-based positions in a distance line: origin name, destination name, metres, origin code, destination code.
 DISTANCE_FIELDS = {"distance_m": 2, "origin": 3, "dest": 4}
@@ -63,6 +65,12 @@ def channel_of(file_name: Column) -> Column:
     return F.when(file_name.contains(CASH_FILE_TAG), F.lit("cash")).otherwise(F.lit("electronic"))
 
 
+def is_reupload(file_name: Column) -> Column:
+    """True for the name of a log file that was uploaded again."""
+    cash, electronic = (file_name.contains(tag) for tag in REUPLOAD_TAGS)
+    return cash | electronic
+
+
 def strict_int(text: Column) -> Column:
     """Integer value of text made only of an optional sign and digits, else null.
 

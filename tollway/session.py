@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,3 +60,13 @@ def settled(df: DataFrame) -> DataFrame:
 def settled_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """:func:`sized_broadcast` for a side that is costly to compute: it is computed once, then measured and joined."""
     return sized_broadcast(settled(df), max_rows)
+
+
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder of the session's checkpoint folder, and read again.
+
+    For large results that several later steps read: each reads only the columns it needs.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
