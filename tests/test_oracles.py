@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
-from tollway.plans import approx, clean, comparison, models, quality, reports, scans, sensitivity, text, timeline, traffic
+from tollway.plans import approx, clean, comparison, models, quality, reports, reuploads, scans, sensitivity, text, thresholds, timeline, traffic
 
 # (query, reference SQL, key columns)
 CASES = {
@@ -22,7 +22,10 @@ CASES = {
     ),
     "scenario_sweep": (sensitivity.scenario_sweep, sensitivity.SCENARIO_SWEEP_SQL, (0, 3, 4)),
     "tolerance_curve": (sensitivity.tolerance_curve, sensitivity.TOLERANCE_CURVE_SQL, 3),
-    "tolerance_for_loss_budget": (sensitivity.tolerance_for_loss_budget, sensitivity.TOLERANCE_FOR_LOSS_BUDGET_SQL, 1),
+    "tolerance_for_loss_budget": (thresholds.tolerance_for_loss_budget, thresholds.TOLERANCE_FOR_LOSS_BUDGET_SQL, 1),
+    "revenue_maximising_rates": (thresholds.revenue_maximising_rates, thresholds.REVENUE_MAXIMISING_RATES_SQL, 1),
+    "merge_reuploaded_logs": (reuploads.merge_reuploaded_logs, reuploads.MERGE_REUPLOADED_LOGS_SQL, 2),
+    "monthly_route_potential_loss": (sensitivity.monthly_route_potential_loss, sensitivity.MONTHLY_ROUTE_POTENTIAL_LOSS_SQL, 4),
     "break_even_tolerance": (sensitivity.break_even_tolerance, sensitivity.BREAK_EVEN_TOLERANCE_SQL, 1),
     "compare_pricing": (comparison.compare_pricing, comparison.COMPARE_PRICING_SQL, 2),
     "route_pricing_comparison": (comparison.route_pricing_comparison, comparison.ROUTE_PRICING_COMPARISON_SQL, 4),
@@ -77,7 +80,8 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["all_daily_by_class", "line_validation_report", "duplicate_line_report", "word_count",
                                   "quarantine_bad_lines", "scenario_sweep", "toll_anomaly_flags", "late_line_report",
                                   "route_potential_loss", "lowest_tier_daily_by_class",
-                                  "all_revenue_reports", "channel_mix_by_class"])
+                                  "all_revenue_reports", "channel_mix_by_class",
+                                  "revenue_maximising_rates", "merge_reuploaded_logs", "tolerance_for_loss_budget"])
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     query, sql, key = CASES[name]
     assert_same_rows(spark_rows(query(spark, odd)), duck_rows(odd, sql), key)

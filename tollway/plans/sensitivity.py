@@ -8,8 +8,7 @@ what happens to revenue when such trips are lost:
 * potential loss: recorded toll and trips that would be over tolerance;
 * a sweep of both over every tariff and tolerance scenario in one scan;
 * the curve of toll at risk over a grid of tolerances;
-* per class, the tolerance that keeps toll at risk within a budget, and the
-  tolerance at which nothing is at risk.
+* per class, the tolerance at which nothing is at risk.
 
 Scenarios meet trips through an equi-join on the class code against the
 stacked (scenario, class, rate) rows, so each trip is priced once per scenario
@@ -27,7 +26,6 @@ from ..functions.money import exact_sum, fee_double, fee_total, fee_units, metre
 from ..functions.timekeys import DAY, MONTH, period_key
 from ..operators.filters import ENTRY_AUX, ENTRY_STATION
 from ..operators.pricing import DROP, SENTINEL, flag_over_tolerance
-from ..operators.prefix import sums_before
 from ..session import sized_broadcast
 from ..sources import tables
 from ..sources.tariffs import DEFAULT_RATES, DEFAULT_TOLERANCE, scenario_rates, validate_tolerance
@@ -37,8 +35,6 @@ from .sql_blocks import ALL_LOGS, truck_trips, with_ctes
 REPORT_KEYS = ["period", "vehicle_class"]
 # Tolerances of the risk curve: 0.00, 0.05, ..., 1.00.
 CURVE_TOLERANCES = tuple(i / 20 for i in range(21))
-# Share of recorded toll that may be at risk when choosing a tolerance.
-LOSS_BUDGET = 0.05
 
 
 def retained_revenue_report(trips: DataFrame, tolerance: float, grain: str = DAY) -> DataFrame:
@@ -108,6 +104,21 @@ def route_potential_loss(spark: SparkSession, root: str) -> DataFrame:
     return route_loss_report(trips, DEFAULT_TOLERANCE)
 
 
+def monthly_route_potential_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Toll and trips at risk per month, route and truck class, for tolerance 0.25 under the default tariff.
+
+    Follows over time which routes carry the risk.
+    """
+    flagged = flag_over_tolerance(inputs.priced_truck_trips(spark, root, ENTRY_AUX), DEFAULT_TOLERANCE)
+    keys = [period_key(F.col("exit_time"), MONTH).alias("period"), "entry_station", "exit_station", "vehicle_class"]
+    return (
+        flagged.where(F.col("over_tolerance"))
+        .groupBy(*keys)
+        .agg(toll_total(exact_sum("toll_units")).alias("toll_at_risk"), F.count(F.lit(1)).alias("trips"))
+        .orderBy("period", F.col("toll_at_risk").desc(), "entry_station", "exit_station", "vehicle_class")
+    )
+
+
 def sweep_scenarios(trips: DataFrame, scenarios: DataFrame, grain: str = DAY) -> DataFrame:
     """Class, retained and at-risk revenue for every scenario, from one pass over distance-matched trips.
 
@@ -174,56 +185,6 @@ def tolerance_curve(spark: SparkSession, root: str) -> DataFrame:
     return risk_curve(trips, CURVE_TOLERANCES).orderBy("tolerance", *REPORT_KEYS)
 
 
-def budget_tolerance(trips: DataFrame, budget_share: float = LOSS_BUDGET) -> DataFrame:
-    """Per class, the smallest tolerance at which toll at risk is at most ``budget_share`` of recorded toll.
-
-    A trip stops being at risk once the tolerance reaches its excess ratio
-    ``fee / toll - 1``. Trips are summed per (class, excess); a running sum
-    from the largest excess down gives, for each candidate tolerance, the toll
-    of trips with a larger excess, and the smallest candidate within budget wins.
-    The running sum is spread over range slices, so a class never sorts in one task.
-    """
-    excess = (F.col("fee") / F.col("toll_value")) - F.lit(1.0)
-    levels = trips.groupBy("class_code", excess.alias("excess")).agg(
-        exact_sum("toll_units").alias("units"), F.count(F.lit(1)).alias("n")
-    )
-    before = sums_before(levels, ["class_code"], [F.col("excess").desc()], ["units", "n"])
-    class_totals = before.groupBy("class_code").agg(F.sum("units").alias("total_units"))
-    ranked = before.join(sized_broadcast(class_totals), "class_code").select(
-        "class_code",
-        "excess",
-        "units",
-        "n",
-        F.col("units_before").alias("units_above"),
-        F.col("n_before").alias("n_above"),
-        "total_units",
-    )
-    within = ranked.where(F.col("units_above") <= F.col("total_units") * F.lit(budget_share))
-    best = within.groupBy("class_code").agg(
-        F.min_by(F.struct("excess", "units_above", "n_above"), "excess").alias("best"),
-        F.first("total_units").alias("total_units"),
-    )
-    # A negative best excess means tolerance 0 is already within budget; the toll at risk is then re-read at 0.
-    zero = before.groupBy("class_code").agg(
-        F.sum(F.when(F.col("excess") > 0, F.col("units")).otherwise(F.lit(0))).alias("units_at_zero"),
-        F.sum(F.when(F.col("excess") > 0, F.col("n")).otherwise(F.lit(0))).alias("n_at_zero"),
-    )
-    clipped = F.col("best.excess") < 0
-    return best.join(zero, "class_code").select(
-        F.col("class_code").cast("int").alias("class_code"),
-        toll_total(F.col("total_units")).alias("total_toll"),
-        F.when(clipped, F.lit(0.0)).otherwise(F.col("best.excess")).alias("tolerance"),
-        toll_total(F.when(clipped, F.col("units_at_zero")).otherwise(F.col("best.units_above"))).alias("toll_at_risk"),
-        F.when(clipped, F.col("n_at_zero")).otherwise(F.col("best.n_above")).alias("trips_at_risk"),
-    )
-
-
-def tolerance_for_loss_budget(spark: SparkSession, root: str) -> DataFrame:
-    """Per truck class, the smallest tolerance keeping toll at risk within 5% of recorded toll, default tariff."""
-    trips = inputs.priced_truck_trips(spark, root, ENTRY_STATION)
-    return budget_tolerance(trips).orderBy("class_code")
-
-
 def break_even(trips: DataFrame) -> DataFrame:
     """Per class: trips, largest fee/toll ratio, the tolerance at which none is over, and trips over at zero."""
     ratio = F.col("fee") / F.col("toll_value")
@@ -266,6 +227,11 @@ ROUTE_POTENTIAL_LOSS_SQL = _GUARD3 + """
 SELECT entry_station, exit_station, vehicle_class, COUNT(*) AS trips, SUM(toll_value) AS toll_at_risk
 FROM priced WHERE fee > toll_value * (1 + CAST(0.25 AS DOUBLE)) GROUP BY 1, 2, 3"""
 
+# Reference SQL: toll and trips over tolerance 0.25 per month, route and class.
+MONTHLY_ROUTE_POTENTIAL_LOSS_SQL = _GUARD3 + """
+SELECT substring(exit_time, 1, 7) AS period, entry_station, exit_station, vehicle_class, SUM(toll_value) AS toll_at_risk, COUNT(*) AS trips
+FROM priced WHERE fee > toll_value * (1 + CAST(0.25 AS DOUBLE)) GROUP BY 1, 2, 3, 4"""
+
 # Reference SQL: every scenario of the scenario table.
 SCENARIO_SWEEP_SQL = _GUARD3 + """,
 rates AS (
@@ -298,23 +264,6 @@ SELECT g.tolerance, k.period, k.vehicle_class,
           AND p.vehicle_class = k.vehicle_class AND p.fee > p.toll_value * (1 + g.tolerance)) AS toll_at_risk
 FROM grid g, groups k"""
 
-# Reference SQL: smallest tolerance within a 5% loss budget per class.
-TOLERANCE_FOR_LOSS_BUDGET_SQL = _GUARD4 + """,
-cand AS (
-  SELECT DISTINCT class_code, GREATEST(0.0, fee / toll_value - 1) AS c FROM priced
-  UNION SELECT DISTINCT class_code, 0.0 FROM priced
-), risk AS (
-  SELECT k.class_code, k.c,
-         (SELECT SUM(toll_value) FROM priced p WHERE p.class_code = k.class_code) AS total_toll,
-         (SELECT COALESCE(SUM(toll_value), 0) FROM priced p WHERE p.class_code = k.class_code AND p.fee > p.toll_value * (1 + k.c)) AS toll_at_risk,
-         (SELECT COUNT(*) FROM priced p WHERE p.class_code = k.class_code AND p.fee > p.toll_value * (1 + k.c)) AS trips_at_risk
-  FROM cand k
-)
-SELECT class_code, total_toll, c AS tolerance, toll_at_risk, trips_at_risk
-FROM (SELECT *, row_number() OVER (PARTITION BY class_code ORDER BY c) AS rn
-      FROM risk WHERE toll_at_risk <= 0.05 * total_toll)
-WHERE rn = 1"""
-
 # Reference SQL: break-even tolerance per class over matched trips.
 BREAK_EVEN_TOLERANCE_SQL = _GUARD4 + """
 SELECT class_code, COUNT(*) AS trips, MAX(fee / toll_value) AS max_ratio,
