@@ -11,7 +11,7 @@ from tollway.functions.money import exact_sum, fee_total, over_tolerance, toll_t
 from tollway.functions.timekeys import exit_timestamp, hour_start
 from tollway.operators.filters import ENTRY_STATION, line_reason, paid_truck_trips, paid_weight_trips
 from tollway.operators.pricing import price_trips
-from tollway.plans.reports import PRESETS, revenue_report
+from tollway.plans.reports import PRESETS, preset_reports, revenue_report
 from tollway.sources.distances import build_distance_table
 from tollway.sources.exit_log import parse_log_lines, read_all_logs, read_cash_log, read_channel_log, read_electronic_log
 
@@ -204,3 +204,11 @@ def test_full_hour_ignores_the_session_time_zone(spark):
         assert spark.range(1).select(hour_start(moment).cast("string")).first()[0] == "2017-03-12 02:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_tiny_and_huge_tolls_count_in_all_reports_at_once(spark):
+    tolls = ["0.00005"] * 3 + ["1e15"]
+    trips = [(f"x{i}", "cash", "52", "101", "102", "2017-01-01 08:00:00", "11" if i < 3 else "12", toll) for i, toll in enumerate(tolls)]
+    rows = preset_reports(log_frame(spark, trips=trips), build_distance_table(distance_frame(spark))).collect()
+    got = {r.vehicle_class: r.revenue for r in rows if r.report == "all_daily_by_weight"}
+    assert got == {"11": pytest.approx(0.00015), "12": pytest.approx(1e15)}

@@ -97,3 +97,11 @@ def test_forecast_recovers_trend_and_weekday_effect(spark):
 def test_forecast_history_spans_all_logged_months(spark):
     lines = spark.createDataFrame([("cash201703.csv",), ("cash201701.csv",), ("cash209913.csv",)], "file_name STRING")
     assert models.logged_months(lines) == (dt.date(2017, 1, 1), 31 + 28 + 31)
+
+
+def test_a_class_with_one_toll_has_an_error_but_no_r2(spark):
+    # Made-up trips: class 12 always pays the same.
+    rows = [(i, "11" if i % 2 else "12", 10.0 + i % 7 if i % 2 else 20.0, 1000.0 * (1 + i % 9), "2017-01-01 08:00:00", True) for i in range(400)]
+    trips = spark.createDataFrame(rows, "line_id bigint, vehicle_class string, toll_value double, distance_m double, exit_time string, matched boolean")
+    got = {r.vehicle_class: r for r in models.toll_predictions(trips).collect()}
+    assert got["12"].r2 is None and got["12"].mae >= 0 and got["11"].r2 is not None

@@ -5,7 +5,24 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
-from tollway.plans import approx, clean, comparison, models, quality, reports, reuploads, scans, sensitivity, text, thresholds, timeline, traffic
+from tollway.plans import (
+    approx,
+    clean,
+    comparison,
+    coverage,
+    loopholes,
+    models,
+    quality,
+    reports,
+    reuploads,
+    revisions,
+    scans,
+    sensitivity,
+    text,
+    thresholds,
+    timeline,
+    traffic,
+)
 
 # (query, reference SQL, key columns)
 CASES = {
@@ -67,6 +84,10 @@ CASES = {
     "read_all_logs": (scans.read_all_logs, scans.READ_ALL_LOGS_SQL, 2),
     "build_distance_table": (scans.build_distance_table, scans.BUILD_DISTANCE_TABLE_SQL, 2),
     "clean_trips": (clean.clean_trips, clean.CLEAN_TRIPS_SQL, 1),
+    "station_log_gaps": (coverage.station_log_gaps, coverage.STATION_LOG_GAPS_SQL, 3),
+    "profile_log_fields": (coverage.profile_log_fields, coverage.PROFILE_LOG_FIELDS_SQL, 2),
+    "split_trip_loopholes": (loopholes.split_trip_loopholes, loopholes.SPLIT_TRIP_LOOPHOLES_SQL, 2),
+    "nightly_report_revisions": (revisions.nightly_report_revisions, revisions.NIGHTLY_REPORT_REVISIONS_SQL, 3),
     "toll_anomaly_flags": (models.toll_anomaly_flags, models.TOLL_ANOMALY_FLAGS_SQL, 1),
 }
 
@@ -81,7 +102,8 @@ def test_matches_reference_sql(spark, sf001, name):
                                   "quarantine_bad_lines", "scenario_sweep", "toll_anomaly_flags", "late_line_report",
                                   "route_potential_loss", "lowest_tier_daily_by_class",
                                   "all_revenue_reports", "channel_mix_by_class",
-                                  "revenue_maximising_rates", "merge_reuploaded_logs", "tolerance_for_loss_budget"])
+                                  "revenue_maximising_rates", "merge_reuploaded_logs", "tolerance_for_loss_budget",
+                                  "station_log_gaps", "profile_log_fields", "split_trip_loopholes", "nightly_report_revisions"])
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     query, sql, key = CASES[name]
     assert_same_rows(spark_rows(query(spark, odd)), duck_rows(odd, sql), key)

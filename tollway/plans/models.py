@@ -117,7 +117,7 @@ def toll_predictions(trips: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(F.coalesce(F.col("class_mean"), F.lit(0.0)) - F.col("label"))).alias("baseline_mae"),
-        (F.lit(1.0) - F.sum(err * err) / F.sum((F.col("label") - F.col("class_mean")) ** 2)).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.sum(err * err), F.sum((F.col("label") - F.col("class_mean")) ** 2))).alias("r2"),
     )
 
 

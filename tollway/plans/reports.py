@@ -167,7 +167,7 @@ def preset_reports(
                 F.struct(
                     F.lit(name).alias("report"),
                     period_key(F.col("exit_time"), preset.grain).alias("period"),
-                    units.cast("long").alias("units"),
+                    units.alias("units"),
                 ),
             )
         )

@@ -22,7 +22,7 @@ from ..functions.money import exact_sum, toll_total, toll_units
 from ..functions.timekeys import day_key, month_key
 from ..operators.filters import paid_weight_trips
 from ..session import checkpoint_dir, kept_table
-from ..sinks.writers import folder_exists, publish
+from ..sinks.writers import folder_names, publish
 from ..sources import tables
 from ..sources.exit_log import read_all_logs
 from .sql_blocks import ALL_LOGS, WEIGHT_TRIPS, with_ctes
@@ -40,10 +40,7 @@ def _parts(spark: SparkSession, store: str, version: int) -> DataFrame:
 
 def latest_version(spark: SparkSession, store: str) -> int:
     """The number of the store's newest version; 0 before the first merge."""
-    version = 0
-    while folder_exists(spark, f"{store}/versions/{version + 1}"):
-        version += 1
-    return version
+    return max(map(int, folder_names(spark, f"{store}/versions")), default=0)
 
 
 def merged_trips(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fields import DISTANCE_FIELDS, DISTANCE_WIDTH, as_double, field, split_fields
-from ..functions.money import metre_units
 from ..session import sized_broadcast
 
+# Path lengths are counted in this many units per metre.
+PATH_UNIT = 10_000
+LONGEST_EDGE_M = 1e9
+
 
 def parse_distance_lines(lines: DataFrame) -> DataFrame:
     """Measured pairs, one row per kept line: line_no, origin, dest, distance_m.
@@ -43,8 +46,9 @@ def build_distance_table(lines: DataFrame) -> DataFrame:
 def distance_edges(lines: DataFrame) -> DataFrame:
     """Directed edges of the road network: the distance table without self pairs.
 
-    Adds ``metres_units`` (decimetres, rounded to whole ones) so that path lengths can be summed
-    without rounding.
+    Adds ``path_units``, the distance in whole tenths of a millimetre, so that path
+    lengths can be summed without rounding. A pair whose distance is no number
+    from 0 to ``LONGEST_EDGE_M`` is no road and gives no edge.
     """
-    table = build_distance_table(lines).where(F.col("origin") != F.col("dest"))
-    return table.withColumn("metres_units", F.rint(metre_units(F.col("distance_m"))).cast("long"))
+    table = build_distance_table(lines).where((F.col("origin") != F.col("dest")) & F.col("distance_m").between(0, LONGEST_EDGE_M))
+    return table.withColumn("path_units", F.rint(F.col("distance_m") * F.lit(float(PATH_UNIT))).cast("long"))
