@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import pages
+from .tables import hashed_sample, pages
 from .text_arrays import text_slices
 
 # The field is trained on at most this many self-labelled pages, picked by a hash of their ids.
@@ -42,10 +42,15 @@ ASIDE_TAGS = frozenset("aside button dialog fieldset footer form menu nav select
 # Words in class names and ids that tell what an element holds.
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form "
-    "login menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies reply respond search share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "banner breadcrumb breadcrumbs consent cookie cookies footer form login menu modal nav navbar navigation newsletter notice notices "
+    "pagination popup search share sharing sidebar signup social subscribe toolbar widget".split()
 )
+# The same for text that others wrote, which can be an article element of its own.
+FOREIGN_WORDS = frozenset(
+    "ad ads advert advertisement adverts comment comments disqus promo related replies reply respond sponsor sponsored".split()
+)
+# A name that starts so, like has-sidebar, tells what stands elsewhere on the page.
+ELSEWHERE_WORDS = frozenset("has hide is no show with without".split())
 
 FEATURES = (
     "always", "in_aside", "in_content", "in_neither", "paragraph", "heading", "list_item", "cell",
@@ -73,7 +78,8 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool, bool]] = []
+        # Tag, whether in an aside by its tag or foreign, whether only by a name, whether in content.
+        self._open: list[tuple[str, bool, bool, bool]] = []
         self._parts: list[str] = []
         self._linked = 0
         self._unread = 0
@@ -91,39 +97,46 @@ class BlockReader(HTMLParser):
         if self._parts:
             text = " ".join("".join(self._parts).split())
             if text:
-                tag = next((t for t, _, _ in reversed(self._open) if t not in INLINE_TAGS), "")
-                _, aside, content = self._open[-1] if self._open else ("", False, False)
-                self.blocks.append(Block(text, tag, aside, content, self._linked))
+                tag = next((t for t, *_ in reversed(self._open) if t not in INLINE_TAGS), "")
+                _, aside, named, content = self._open[-1] if self._open else ("", False, False, False)
+                self.blocks.append(Block(text, tag, aside or named, content, self._linked))
             self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
-            if tag == "p" and "p" in (t for t, _, _ in self._open[-4:]):
+            if tag == "body":
+                # A page can leave out the end of its head.
+                self.handle_endtag("head")
+            if tag == "p" and "p" in (t for t, *_ in self._open[-4:]):
                 while self._open.pop()[0] != "p":
                     pass
         elif tag == "br":
             self._parts.append(" ")
         if tag in VOID_TAGS:
             return
-        _, aside, content = self._open[-1] if self._open else ("", False, False)
+        _, aside, named, content = self._open[-1] if self._open else ("", False, False, False)
         if tag not in ("html", "body"):
             words: set[str] = set()
             for name, value in attrs:
                 if name in ("class", "id", "role", "itemprop") and value:
-                    words.update(w.lower() for w in _NAME_WORDS.findall(value))
+                    for part in value.split():
+                        found = [w.lower() for w in _NAME_WORDS.findall(part)]
+                        words.update(found if found and found[0] not in ELSEWHERE_WORDS else ())
                 elif name == "hidden":
                     aside = True
-            aside = aside or tag in ASIDE_TAGS or bool(words & ASIDE_WORDS) or (not content and (tag == "header" or "header" in words))
+            aside = aside or tag in ASIDE_TAGS or bool(words & FOREIGN_WORDS)
+            # An article or main element holds content whatever it and the elements around it are called.
+            named = tag not in CONTENT_TAGS and (named or bool(words & ASIDE_WORDS) or (not content and (tag == "header" or "header" in words)))
             content = content or tag in CONTENT_TAGS or bool(words & CONTENT_WORDS)
-        self._open.append((tag, aside, content))
+        self._open.append((tag, aside, named, content))
         self._unread += tag in UNREAD_TAGS
         self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
-        if any(t == tag for t, _, _ in reversed(self._open)):
+        if any(t == tag for t, *_ in reversed(self._open)):
             closed = ""
             while closed != tag:
                 closed = self._open.pop()[0]
@@ -230,7 +243,7 @@ def fit_field(sequences: list[tuple[np.ndarray, np.ndarray]], steps: int = 250,
 
 def train_field(pages: DataFrame) -> TextField:
     """A field trained on those of ``pages`` that have an article or main element."""
-    labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    labelled = hashed_sample(pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")), "page_id", TRAINING_PAGES)
     sequences = []
     for row in labelled.select("html").toLocalIterator():
         blocks = BlockReader.read(row["html"])

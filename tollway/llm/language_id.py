@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import documents
-from .tables import ROW, numbered
+from .tables import HASH_RANGE, ROW, numbered
 from .text_arrays import text_slices
 
 ORDER = 4
 # Models are learned from about this many labelled texts per language.
 TRAINING_TEXTS = 5_000
-HASH_RANGE = 1 << 30
 UNKNOWN = "und"
 # A task passes its counts of a language on once it holds this many different runs of it.
 HELD_RUNS = 2_000_000

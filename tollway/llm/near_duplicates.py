@@ -33,9 +33,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.graph import connected_components
 from ..session import sized_broadcast
 from ..sources.tables import documents
+from .components import link_groups
 from .tables import ROW, numbered, stored
 from .text_arrays import WordHasher, text_slices
 
@@ -94,7 +94,15 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
         .repartition(buckets, "bucket")
         .mapInArrow(count, "key bigint, sets bigint")
     )
-    table = counted.orderBy(F.desc("sets"), "key").limit(MAX_FREQUENT).toPandas().sort_values("key")
+    counted = stored(counted.withColumn("level", F.floor(F.log2("sets") * 8)), "frequent-shingles")
+    # How many shingles there are per level of frequency tells from which level on all of them fit.
+    room, least = MAX_FREQUENT, None
+    for level, n in counted.groupBy("level").count().orderBy(F.desc("level")).collect():
+        room -= n
+        if room < 0:
+            break
+        least = level
+    table = counted.where(F.col("level") >= F.lit(least)).select("key", "sets").toPandas().sort_values("key")
     return table["key"].to_numpy(np.uint64), table["sets"].to_numpy(np.int32), buckets
 
 
@@ -294,8 +302,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    found = connected_components(links.select(F.col("a").alias("origin"), F.col("b").alias("dest")))
-    return found.select(F.col("station").alias("class"), "component")
+    return stored(link_groups(links).select(F.col("member").alias("class"), F.col("group").alias("component")), "link-groups")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import documents
-from .tables import labels, stored
+from .tables import hashed_sample, labels, stored
 from .text_arrays import WordHasher, text_bytes, text_slices
 
 # The network is fitted on at most this many trusted and as many unlabelled texts, picked by a hash of their ids.
@@ -135,7 +135,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sample(measured: DataFrame) -> np.ndarray:
-    rows = measured.orderBy(F.xxhash64("doc_id"), "doc_id").select("measures").limit(TRAINING_TEXTS).toPandas()
+    rows = hashed_sample(measured, "doc_id", TRAINING_TEXTS).select("measures").toPandas()
     return np.array(rows["measures"].tolist(), dtype=float)
 
 

@@ -13,6 +13,7 @@ from ..sources.tables import read_table
 ROW = "_row_number"
 # A row number holds its file above and its place in the file in this many bits.
 FILE_BITS = 40
+HASH_RANGE = 1 << 30
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,6 +27,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(df: DataFrame, id_column: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``, those with the smallest hash of their id.
+
+    A bound on the hash is set from the number of rows first, so that tasks
+    send on about twice as many rows as wanted together, not each.
+    """
+    total = df.select(id_column).count()
+    lot = F.pmod(F.xxhash64(id_column), F.lit(HASH_RANGE))
+    if total > 2 * rows:
+        df = df.where(lot < int(HASH_RANGE * (2 * rows + 100) / total))
+    return df.orderBy(lot, id_column).limit(rows)
+
+
 def _is_file_scan(df: DataFrame) -> bool:
     """Whether ``df`` is a table read from files with at most columns picked and rows filtered, so that rows have a place in a file."""
     plan = df._jdf.queryExecution().analyzed()
