@@ -10,29 +10,30 @@ what happens to revenue when such trips are lost:
 * the curve of toll at risk over a grid of tolerances;
 * per class, the tolerance at which nothing is at risk.
 
-Scenarios meet trips through an equi-join on the class code against the
-stacked (scenario, class, rate) rows, so each trip is priced once per scenario
-inside the map stage and only partial sums are shuffled.
+The sweep sums up trips once by kilometres per yuan of toll, which decides
+whether a trip is over tolerance, so more scenarios hardly take longer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import exact_sum, fee_double, fee_total, fee_units, metre_units, over_tolerance, toll_total
+from ..functions.money import exact_sum, fee_double, fee_total, metre_units, over_tolerance, toll_total
 from ..functions.timekeys import DAY, MONTH, period_key
 from ..operators.filters import ENTRY_AUX, ENTRY_STATION
 from ..operators.pricing import DROP, SENTINEL, flag_over_tolerance
-from ..session import sized_broadcast
+from ..session import kept_table, settled_broadcast, sized_broadcast
 from ..sources import tables
-from ..sources.tariffs import DEFAULT_RATES, DEFAULT_TOLERANCE, scenario_rates, validate_tolerance
+from ..sources.tariffs import DEFAULT_TOLERANCE, TRUCK_CLASSES, scenario_rates, validate_tolerance
 from . import inputs
 from .sql_blocks import ALL_LOGS, truck_trips, with_ctes
 
 REPORT_KEYS = ["period", "vehicle_class"]
+# A range of kilometres per yuan spans about a thousandth of its values.
+RANGES_PER_E_FOLD = 1000
 # Tolerances of the risk curve: 0.00, 0.05, ..., 1.00.
 CURVE_TOLERANCES = tuple(i / 20 for i in range(21))
 
@@ -119,32 +120,67 @@ def monthly_route_potential_loss(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _price_range(km_per_yuan: Column) -> Column:
+    """The narrow range that kilometres per yuan of toll fall in; trips without a distance come below all others."""
+    return F.when(km_per_yuan > 0, F.floor(F.log(km_per_yuan) * RANGES_PER_E_FOLD)).otherwise(F.lit(-(1 << 40)))
+
+
 def sweep_scenarios(trips: DataFrame, scenarios: DataFrame, grain: str = DAY) -> DataFrame:
-    """Class, retained and at-risk revenue for every scenario, from one pass over distance-matched trips.
+    """Class, retained and at-risk revenue for every scenario, without pricing every trip for each of them.
 
     ``trips`` are paid truck trips with ``distance_m`` attached; ``scenarios``
-    has one row per scenario with rates rate_11 ... rate_15.
+    has one row per scenario with rates rate_11 ... rate_15, none below zero, and a tolerance of -1 or more.
+
+    Whether a trip is over tolerance depends on its kilometres per yuan of toll
+    alone. So trips are summed up once by narrow ranges of that ratio, and a
+    running sum over the ranges gives what lies above a scenario's limit. Only trips in the
+    range of the limit itself are put to the tolerance test in doubles.
     """
-    rates = sized_broadcast(scenario_rates(scenarios))
-    priced = trips.join(rates, "class_code", "inner")
-    fee = fee_double(F.col("rate"), F.col("distance_m"))
-    over = over_tolerance(fee, F.col("toll_value"), F.col("tolerance"))
-    units = fee_units(F.col("rate_units"), metre_units(F.col("distance_m")))
-    scored = priced.select(
-        "scenario_id",
-        "tariff_id",
-        "tolerance",
+    if scenarios.where((F.least(*[f"rate_{c}" for c in TRUCK_CLASSES]) < 0) | (F.col("tolerance") < -1)).limit(1).count():
+        raise ValueError("scenarios need rates of at least 0 and tolerances of at least -1")
+    ranged = trips.select(
+        "class_code",
         period_key(F.col("exit_time"), grain).alias("period"),
         "vehicle_class",
+        "toll_value",
         "toll_units",
-        units.alias("fee_units"),
-        over.alias("over"),
+        "distance_m",
+        _price_range(F.col("distance_m") / F.lit(1000.0) / F.col("toll_value")).alias("range"),
     )
-    return scored.groupBy("scenario_id", "tariff_id", "tolerance", "period", "vehicle_class").agg(
-        fee_total(exact_sum("fee_units")).alias("class_revenue"),
-        fee_total(exact_sum(F.when(F.col("over"), F.lit(0)).otherwise(F.col("fee_units")))).alias("retained_revenue"),
-        toll_total(exact_sum(F.when(F.col("over"), F.col("toll_units")).otherwise(F.lit(0)))).alias("toll_at_risk"),
-        F.count_if(F.col("over")).alias("trips_at_risk"),
+    sums = [exact_sum("toll_units").alias("toll"), exact_sum(metre_units(F.col("distance_m"))).alias("metres"), F.count(F.lit(1)).alias("n")]
+    group = ["class_code", *REPORT_KEYS]
+    index = kept_table(ranged.groupBy(*group, "range").agg(*sums), "toll-index")
+
+    # A limit this close to the edge of a range has trips to test on both sides.
+    limit = F.when(F.col("rate") > 0, F.log((F.lit(1.0) + F.col("tolerance")) / F.col("rate")) * RANGES_PER_E_FOLD)
+    low, high = (F.coalesce(F.floor(limit + edge), F.when(F.col("rate") > 0, F.lit(-(1 << 40))).otherwise(F.lit(1 << 40))) for edge in (-1e-6, 1e-6))
+    limits = settled_broadcast(scenario_rates(scenarios).withColumns({"low": low, "high": high}))
+
+    # Index rows and scenarios in one order, a scenario before the range of its own limit.
+    values = ["toll", "metres", "n"]
+    totals = index.groupBy(*group).agg(*[F.sum(v).alias(v) for v in values])
+    asked = totals.select(*group, F.struct(*values).alias("total")).join(limits, "class_code")
+    asked = asked.select(*group, F.col("high").alias("range"), F.struct("scenario_id", "tariff_id", "tolerance", "rate_units", "total").alias("asked"))
+    merged = asked.unionByName(index, allowMissingColumns=True)
+    above = Window.partitionBy(*group).orderBy(F.col("range").desc(), F.col("asked").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    surely = merged.select(*group, "asked", *[F.coalesce(F.sum(v).over(above), F.lit(0)).alias(v) for v in values]).where(F.col("asked").isNotNull())
+    surely = surely.select("asked.*", *REPORT_KEYS, *values)
+
+    tested = limits.select("scenario_id", "class_code", "rate", "tolerance", F.explode(F.array_distinct(F.array("low", "high"))).alias("range"))
+    near = ranged.join(sized_broadcast(tested), ["class_code", "range"])
+    over = over_tolerance(fee_double(F.col("rate"), F.col("distance_m")), F.col("toll_value"), F.col("tolerance"))
+    near = near.where(over & (F.col("range") > -(1 << 40))).groupBy("scenario_id", *REPORT_KEYS).agg(*[s.alias(f"near_{v}") for s, v in zip(sums, values)])
+    both = surely.join(near, ["scenario_id", *REPORT_KEYS], "left")
+    at_risk = {v: F.col(v) + F.coalesce(F.col(f"near_{v}"), F.lit(0)) for v in values}
+    return both.select(
+        "scenario_id",
+        "tariff_id",
+        "tolerance",
+        *REPORT_KEYS,
+        fee_total(F.col("rate_units") * F.col("total.metres")).alias("class_revenue"),
+        fee_total(F.col("rate_units") * (F.col("total.metres") - at_risk["metres"])).alias("retained_revenue"),
+        toll_total(at_risk["toll"]).alias("toll_at_risk"),
+        at_risk["n"].alias("trips_at_risk"),
     )
 
 
