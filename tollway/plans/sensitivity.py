@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.money import exact_sum, fee_double, fee_total, metre_units, over_tolerance, toll_total
 from ..functions.timekeys import DAY, MONTH, period_key
 from ..operators.filters import ENTRY_AUX, ENTRY_STATION
-from ..operators.pricing import DROP, SENTINEL, flag_over_tolerance
+from ..operators.pricing import DROP, flag_over_tolerance
 from ..session import kept_table, settled_broadcast, sized_broadcast
 from ..sources import tables
 from ..sources.tariffs import DEFAULT_TOLERANCE, TRUCK_CLASSES, scenario_rates, validate_tolerance
