@@ -55,7 +55,7 @@ ELSEWHERE_WORDS = frozenset("has hide is no show with without".split())
 FEATURES = (
     "always", "in_aside", "in_content", "in_neither", "paragraph", "heading", "list_item", "cell",
     "under_5_words", "under_15_words", "over_40_words", "mostly_links", "ends_sentence", "first_block", "last_block",
-)
+)
 _PLACE, _TAGS = slice(1, 4), slice(4, 8)
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -161,7 +161,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
                 b.tag == "p", b.tag in _HEADINGS, b.tag in ("li", "dd", "dt"), b.tag in ("td", "th"),
                 n < 5, n < 15, n > 40, 2 * b.linked > len(b.text), b.text[-1] in ".!?:;\"')", at == 0, at == len(blocks) - 1,
             )
-        )
+        )
     return np.array(rows, dtype=float).reshape(len(blocks), len(FEATURES))
 
 
