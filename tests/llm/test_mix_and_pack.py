@@ -57,6 +57,19 @@ def test_small_sources_get_all_their_passes_over_many_shards(spark):
     assert len(slots) > 20 and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_counts_per_shard_are_drawn_and_totals_exact(spark):
+    # Two sources of 640 blocks each, taken once, over 20 shards.
+    rows = [(i, words(i, 1_280), "en", "ab"[i % 2]) for i in range(128)]
+    slots = Mixture(stored(documents(spark, rows), "docs"), weights=(1.0,), shard_slots=64).pieces.select("shard", "place", "slot").distinct()
+    counts = defaultdict(lambda: [0, 0])
+    for r in slots.collect():
+        counts[r.shard][r.place] += 1
+    assert len(counts) == 20 and {sum(c) for c in counts.values()} == {64}
+    assert sum(c[0] for c in counts.values()) == 640
+    # The variance of a draw of 64 with even odds is 16, less 5 % for drawing without return.
+    assert 5 < sum((c[0] - 32) ** 2 for c in counts.values()) / 20 < 35
+
+
 def test_packing_covers_every_word_once_within_the_lengths(spark):
     docs = stored(documents(spark, ODD + [(100 + i, words(i, 1 + 37 * i % 700), "en", "a") for i in range(300)]), "docs")
     sequences = defaultdict(list)

@@ -1,11 +1,12 @@
 """Mixing sources to target weights.
 
 The words of each source form one long stream, cut into blocks of fixed length.
-The mix is laid out in shards of equal size, over which the slots of every
-source are spread evenly, so that their sum meets its target. The slots of a source, numbered through all
-shards, are mapped to its blocks by a pseudorandom permutation of the block
-numbers, a new one for each pass over the source. Joining slots and blocks by
-number gives the pieces of documents that the mix takes.
+The mix is laid out in shards of equal size. How many slots of a shard each
+source fills is drawn by lot, such that the sum over all shards meets the target.
+The slots of a source, numbered through all shards, are mapped to its blocks by a
+pseudorandom permutation of the block numbers, a new one for each pass over the
+source. Joining slots and blocks by number gives the pieces of documents that the
+mix takes.
 
 Everything is DataFrame expressions over narrow rows; texts are read once to
 count words and once more only where mixed texts are wanted.
@@ -76,8 +77,8 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     """One row per slot of the mix: shard, slot (numbered within its source), place, pass and block.
 
     A source gets its target in whole slots; a fraction of a slot is rounded up or down by lot, with the fraction as
-    odds. Every shard gets an equal whole number of them. Those left over, fewer than there are shards, go to shards
-    in a row of one shuffled circle, each source going on where the last one ended, so shards differ by one slot at most.
+    odds. The slots of all sources are shuffled together and cut into shards of equal size. So the counts of the sources
+    in a shard are a multinomial draw by their shares of the mix, given that all shards together meet every target.
     """
     blocks = F.ceil(F.col("source_size") / block_words)
     lot = F.pmod(F.xxhash64(F.lit(seed), F.col("place")), F.lit(1 << 52)) / float(1 << 52)
@@ -86,33 +87,20 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     expected = sources.where(F.col("source_size") > 0).select(
         "place", blocks.cast("bigint").alias("blocks"), F.floor(slots + lot).cast("bigint").alias("slots")
     )
-    everything = Window.partitionBy()
     earlier = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    per_shard = (
-        expected.withColumn("shards", F.greatest(F.ceil(F.sum("slots").over(everything) / shard_slots), F.lit(1)).cast("bigint"))
-        .withColumn("whole", F.floor(F.col("slots") / F.col("shards")))
-        .withColumn("over", F.col("slots") % F.col("shards"))
-        .withColumn("from", F.coalesce(F.sum("over").over(earlier), F.lit(0)))
-    )
-    shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)).alias("shard")
-    on_circle = F.pmod(_permuted(F.col("shard"), F.col("shards"), F.lit(seed)) - F.col("from"), F.col("shards"))
-    counts = per_shard.select("place", "shards", "whole", "over", "from", shard).select(
-        "place", "shard", (F.col("whole") + (on_circle < F.col("over")).cast("bigint")).alias("n")
-    )
-    before = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    first = F.coalesce(F.sum("n").over(before), F.lit(0))
-    slot = F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot")
-    turn = F.floor(F.col("slot") / F.col("blocks")).cast("bigint")
+    laid = expected.withColumn("all_slots", F.sum("slots").over(Window.partitionBy())).withColumn("before", F.coalesce(F.sum("slots").over(earlier), F.lit(0)))
+    size = F.lit(shard_slots).cast("bigint")
+    run = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, size)).alias("first")
+    slot = F.explode(F.sequence(F.col("first"), F.least(F.col("first") + size, F.col("slots")) - 1)).alias("slot")
     # A stated number of tasks is not merged for being small before the slots unfold, and the second
     # deal lets Spark see how large they are before it plans the join with the blocks.
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = laid.where("slots > 0").select("*", run).repartition(tasks, "place", "first").select("place", "blocks", "all_slots", "before", slot)
     return (
-        counts.withColumn("first", first)
-        .where(F.col("n") > 0)
-        .join(expected.select("place", "blocks"), "place")
-        .repartition(tasks, "place", "shard")
-        .select("place", "shard", "blocks", slot)
-        .withColumn("pass", turn)
+        dealt.withColumn("position", _permuted(F.col("before") + F.col("slot"), F.col("all_slots"), F.lit(seed)))
+        .withColumn("shards", F.ceil(F.col("all_slots") / shard_slots))
+        .withColumn("shard", F.expr("position * shards div all_slots"))
+        .withColumn("pass", F.floor(F.col("slot") / F.col("blocks")).cast("bigint"))
         .withColumn("block", _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("place"), F.col("pass")))
         .select("shard", "slot", "place", "pass", "block")
         .repartition("place", "block")
@@ -161,14 +149,16 @@ class Mixture:
 def mixed_sizes(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, size in words, source_size, target of its source, and the words taken, repeats counted.
 
-    Documents without words, null texts included, give nothing to the mix. A
-    null source counts as a source of its own, the last one. An empty table
-    gives an empty result.
+    ``first_shard`` is the first shard of the mix with words of the document,
+    null if there is none. Documents without words, null texts included, give
+    nothing to the mix. A null source counts as a source of its own, the last
+    one. Repeated rows are documents of their own. An empty table gives an
+    empty result.
     """
     mix = Mixture(docs)
-    taken = mix.pieces.groupBy(ROW).agg(F.sum("n_words").alias("taken"))
+    taken = mix.pieces.groupBy(ROW).agg(F.sum("n_words").alias("taken"), F.min("shard").alias("first_shard"))
     return mix.sizes.join(taken, ROW, "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "first_shard"
     )
 
 
