@@ -97,6 +97,18 @@ def test_no_task_takes_all_paths_of_a_host(spark):
     assert {(r.segment, r.name, r.urls) for r in branches.collect()} == {(s, "*", 73) for s in "abcd"}
 
 
+def test_branches_merge_unless_their_children_or_blocked_shares_differ(spark):
+    from tollway.llm import url_filter
+
+    schema = "host string, node array<string>, segments array<string>, urls bigint, ruled bigint, bad bigint"
+    rows = [("h.com", [], [name, "page"], 100, bad, bad) for name, bad in (("a", 40), ("b", 45), ("c", 0), ("d", 0))]
+    rows += [("h.com", [], ["a", "rare"], 1, 0, 0), ("h.com", [], ["d", "page", "x"], 30, 0, 0), ("h.com", [], ["d", "other"], 60, 0, 0)]
+    # Titles that occur once each tell nothing about a branch.
+    rows += [("h.com", [], [name, f"{name}-title-{i}"], 1, 0, 0) for name in ("news", "blog") for i in range(50)]
+    names = {r.segment: r.name for r in url_filter._branches(spark.createDataFrame(rows, schema), 0).collect()}
+    assert names == {"a": "a", "b": "a", "c": "c", "d": "d", "news": "blog", "blog": "blog"}
+
+
 def test_neighbours_reach_recall_and_handle_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3_000, 16)) * rng.uniform(0.5, 2, size=(3_000, 1))

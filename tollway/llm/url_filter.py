@@ -2,8 +2,9 @@
 
 Rules name a host with a path prefix and block or allow it. For URLs without a
 rule, the paths of each host form a tree of templates: segments that vary, such
-as numbers, become wildcards, and so do those that few URLs have. Branches of a node whose children look alike and that are blocked about
-as often are merged. A template is rejected when nearly all of its URLs that
+as numbers, become wildcards, and so do those that few URLs have. Branches of a
+node are merged if a statistical test tells neither their children nor their
+blocked shares apart. A template is rejected when nearly all of its URLs that
 have a rule are blocked, with the share of the whole corpus as prior, so that a
 few bad URLs do not condemn a template. Templates without such URLs stay.
 
@@ -41,6 +42,9 @@ RULES = (
 
 # A child of a node with fewer URLs than this is too rare for a branch of its own.
 BRANCH_URLS = 20
+# Branches are told apart at a significance of 1 %, the share of a normal distribution above this.
+NORMAL_QUANTILE = 2.326
+EXPECTED_URLS = 5
 # The prior weighs as much as this many URLs with a rule.
 PRIOR_URLS = 5.0
 REJECTED_SHARE = 0.9
@@ -73,9 +77,33 @@ def _segments(path: Column) -> Column:
     return F.transform(parts, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 32), WILDCARD).otherwise(s))
 
 
+def _alike() -> Column:
+    """Whether a branch (urls, bad, kinds, overlap, shared) may come from the same template as its ``head``.
+
+    Two chi-square tests of homogeneity, on the URLs per child and on the
+    blocked ones. The second needs ``EXPECTED_URLS`` blocked URLs to be expected
+    in the smaller branch, so that clean pages too few to tell are not counted
+    with blocked ones.
+    """
+    own, other = F.col("urls").cast("double"), F.col("head.urls").cast("double")
+    both, bad = own + other, F.col("bad") + F.col("head.bad")
+    scale = both * both / (own * other)
+    by_child = scale * (F.col("overlap") - own * own / both)
+    freedom = F.greatest(F.col("kinds") + F.col("head.kinds") - F.col("shared") - 1, F.lit(1)).cast("double")
+    # The quantile of the chi-square distribution by Wilson and Hilferty.
+    spread = 2 / (9 * freedom)
+    same_children = by_child <= freedom * F.pow(1 - spread + NORMAL_QUANTILE * F.sqrt(spread), F.lit(3.0))
+    share = bad / both
+    gap = F.col("bad") / own - F.col("head.bad") / other
+    same_share = (gap * gap <= NORMAL_QUANTILE**2 * share * (1 - share) * (1 / own + 1 / other)) & (F.least(own, other) * share >= EXPECTED_URLS)
+    return same_children & ((bad == 0) | same_share)
+
+
 def _branches(paths: DataFrame, level: int) -> DataFrame:
     """The children of each node in ``paths`` (host, node, segments, urls, ruled, bad) and the branch each belongs to.
 
+    A branch joins the largest one of the same node that has the same main child
+    and, like it, no, some or mostly blocked URLs, unless a test tells the two apart.
     Columns: host, node, segment, name, and the branch's urls, ruled, bad and
     length, its longest path. Only counts are grouped and joined, so the paths
     of a large host are spread over all tasks.
@@ -89,13 +117,25 @@ def _branches(paths: DataFrame, level: int) -> DataFrame:
     pairs = pairs.groupBy("host", "node", "segment", "below").agg(*sums)
     rare = (F.col("segment") != "") & (F.sum("urls") < BRANCH_URLS)
     children = pairs.groupBy("host", "node", "segment").agg(F.when(rare, WILDCARD).otherwise(F.col("segment")).alias("child"))
-    merged = pairs.join(children, ["host", "node", "segment"]).groupBy("host", "node", "child", "below").agg(*sums)
-    looks = merged.groupBy("host", "node", "child").agg(*sums, F.bit_xor(F.xxhash64("below")).alias("shape"))
-    tenths = F.coalesce(F.round(10 * F.try_divide("bad", "ruled")), F.lit(-1.0))
-    looks = looks.withColumns({"tenths": tenths, "ends": F.col("child") == ""})
-    alike = ["host", "node", "ends", "shape", "tenths"]
-    names = looks.groupBy(alike).agg(F.min("child").alias("name"), *sums)
-    return children.join(looks.select("child", *alike), ["host", "node", "child"]).join(names, alike).select(
+    key = ["host", "node", "child"]
+    merged = pairs.join(children, ["host", "node", "segment"]).groupBy(*key, "below").agg(*sums)
+    looks = merged.groupBy(*key).agg(*sums, F.max(F.struct("urls", "below")).alias("most"), F.count(F.lit(1)).alias("kinds"))
+    main = F.when(2 * F.col("most.urls") > F.col("urls"), F.col("most.below"))
+    blocked = F.when(F.col("bad") == 0, "none").when(2 * F.col("bad") > F.col("urls"), "most").otherwise("some")
+    looks = looks.withColumn("like", F.struct((F.col("child") == "").alias("ends"), main.alias("main"), blocked.alias("blocked")))
+    heads = looks.groupBy("host", "node", "like").agg(F.max(F.struct("urls", "child", "bad", "kinds")).alias("head"))
+    looks = looks.join(heads, ["host", "node", "like"])
+    # Only children that both have, or the branch alone, enter the statistic; those of the head alone follow from the totals.
+    of_head = merged.select("host", "node", F.col("child").alias("head_child"), "below", F.col("urls").alias("head_urls"))
+    apart = (
+        merged.join(looks.select(*key, F.col("head.child").alias("head_child")), key)
+        .join(of_head, ["host", "node", "head_child", "below"], "left")
+        .groupBy(*key)
+        .agg(F.sum(F.col("urls") * F.col("urls") / (F.col("urls") + F.coalesce("head_urls", F.lit(0)))).alias("overlap"), F.count("head_urls").alias("shared"))
+    )
+    looks = looks.join(apart, key).withColumn("branch", F.when(_alike(), F.col("head.child")).otherwise(F.col("child")))
+    names = looks.groupBy("host", "node", "branch").agg(F.min("child").alias("name"), *sums)
+    return children.join(looks.select(*key, "branch"), key).join(names, ["host", "node", "branch"]).select(
         "host", "node", "segment", "name", "urls", "ruled", "bad", "length"
     )
 
@@ -128,7 +168,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``rule`` is the longest rule that fits, or null; then the verdict is that
     of the URL's template. URLs that rules block are the known bad ones the
     templates learn from. A null URL, or one without ``://``, has an empty host
-    and path, fits no rule and is allowed.
+    and path, fits no rule and is allowed. Repeated rows are judged alike, and
+    an empty table gives an empty result.
     """
     split = urls.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     found = split.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).select(
