@@ -56,6 +56,26 @@ def test_quality_of_odd_texts_and_without_labels(spark, sf001):
     assert all(0 <= r.score <= 1 for r in score_quality(docs, trusted).collect())
 
 
+def test_good_texts_score_higher_than_their_words_in_another_order(spark):
+    # Made-up language: each word may be followed by four others.
+    rng = np.random.default_rng(5)
+    follows = rng.integers(0, 300, (300, 4))
+
+    def text() -> list[str]:
+        at, out = int(rng.integers(300)), []
+        for turn in rng.integers(0, 4, 120).tolist():
+            out.append(f"w{at}")
+            at = int(follows[at, turn])
+        return out
+
+    texts = [text() for _ in range(900)]
+    rows = [(i, " ".join(t if i % 3 else rng.permutation(t)), None, None) for i, t in enumerate(texts)]
+    pairs = [(10_000 + 2 * i + k, " ".join(t if k else rng.permutation(t)), None, None) for i, t in enumerate(text() for _ in range(60)) for k in (0, 1)]
+    trusted = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(600)], "doc_id bigint, quality int")
+    score = {r.doc_id: r.score for r in score_quality(documents(spark, rows + pairs), trusted, "doc_id < 10000").collect()}
+    assert sum(score[10_001 + 2 * i] > score[10_000 + 2 * i] for i in range(60)) >= 57
+
+
 # A made-up page without article element, with the parts that must go.
 PAGE = """<html><body class="has-sidebar"><div id="top-menu"><a href=/>Home</a> <a href=x>News</a></div><div class="wrap">
 <h1>Caf&eacute; &amp; more</h1><div>This is a long   first paragraph with several words,<br>and it ends in a sentence. It goes on.</div>

@@ -7,13 +7,17 @@ tells how much of the unlabelled risk the good texts account for, and the rest,
 which belongs to bad texts, is kept from falling below zero.
 
 A text is described by a few measures of its characters and words, taken over
-the whole text. No labels, ids, languages or sources enter them.
+the whole text. Two of them tell whether words, and letters, follow each other
+as they do in trusted texts, so the same words in another order score lower.
+What a language without trusted texts looks like counts neither for nor against
+it. No labels, ids, languages or sources enter the measures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +26,16 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import documents
 from .tables import hashed_sample, labels, stored
-from .text_arrays import WordHasher, text_bytes, text_slices
+from .text_arrays import WordHasher, mix, text_bytes, text_slices
 
 # The network is fitted on at most this many trusted and as many unlabelled texts, picked by a hash of their ids.
 TRAINING_TEXTS = 10_000
 GOOD_SCORE = 0.7
+# Counts of neighbours in trusted texts are kept in two tables with this many bits of hash.
+TABLE_BITS = 21
+# An item seen this often is trusted half to tell what follows it; no pair counts for more than the limit.
+PRIOR_COUNT = 5.0
+LIMIT = 3.0
 
 _LETTER, _UPPER, _DIGIT, _SPACE, _STOP, _SIGN = range(6)
 
@@ -44,8 +53,53 @@ def _byte_kinds() -> np.ndarray:
 _KINDS = _byte_kinds()
 
 
-def text_measures(texts: pa.Array, hasher: WordHasher) -> np.ndarray:
-    """One row of measures per text; an empty or null text has zeros."""
+class Neighbours(NamedTuple):
+    """Table slots of items that follow each other in a text: the first, the second, both as a pair, and the text's number."""
+
+    first: np.ndarray
+    second: np.ndarray
+    pair: np.ndarray
+    text: np.ndarray
+    total: int
+
+
+def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64) + (table << TABLE_BITS)
+
+
+def neighbours(texts: pa.Array, hasher: WordHasher, other_table: bool = False) -> Iterator[Neighbours]:
+    """Neighbouring words, then neighbouring pairs of bytes.
+
+    The words of a text decide which of two tables it is counted in. It is
+    measured by the other one, so no text vouches for itself or for its copies.
+    """
+    offsets, data = text_bytes(texts)
+    words, bounds = hasher.words(texts)
+    sums = np.append(np.uint64(0), np.cumsum(words, dtype=np.uint64))[bounds]
+    tables = (np.diff(sums) & np.uint64(1)).astype(np.int64) ^ int(other_table)
+    codes = data.astype(np.uint64)
+    twos = codes[:-1] << np.uint64(8) | codes[1:]
+    for kind, items, edges, apart in ((1, words, bounds, 1), (2, twos, offsets, 2)):
+        text = np.repeat(np.arange(len(texts)), np.diff(edges))
+        at = np.flatnonzero(np.arange(len(text)) + 2 * apart <= edges[1:][text])
+        text = text[at]
+        hashes = mix(items + np.uint64(kind))
+        first, second, table = hashes[at], hashes[at + apart], tables[text]
+        total = int(mix(np.full(1, kind, dtype=np.uint64))[0] >> np.uint64(64 - TABLE_BITS))
+        yield Neighbours(_slots(first, table), _slots(second, table), _slots(mix(first + second * np.uint64(3)), table), text, total)
+
+
+def association(found: Neighbours, counts: np.ndarray, n_texts: int) -> np.ndarray:
+    """How much more often than by chance the neighbours of each text follow each other in trusted texts, as a mean logarithm."""
+    totals = counts[found.total + (found.first >> TABLE_BITS << TABLE_BITS)]
+    # A pair seen once may be chance or share its slot with another.
+    together = np.maximum(counts[found.pair] - 1, 0) * totals / (counts[found.second] + 1)
+    gain = np.clip(np.log((together + PRIOR_COUNT) / (counts[found.first] + PRIOR_COUNT)), -LIMIT, LIMIT)
+    return np.bincount(found.text, gain, n_texts) / np.maximum(np.bincount(found.text, minlength=n_texts), 1)
+
+
+def text_measures(texts: pa.Array, hasher: WordHasher, counts: np.ndarray) -> np.ndarray:
+    """One row of measures per text, given the neighbour ``counts`` of trusted texts; an empty or null text has zeros."""
     offsets, data = text_bytes(texts)
     sizes = np.maximum(np.diff(offsets), 1)
     kinds = _KINDS[data]
@@ -74,6 +128,7 @@ def text_measures(texts: pa.Array, hasher: WordHasher) -> np.ndarray:
         np.sqrt(lines),
         np.sqrt(alone),
         np.log1p(sizes / some) / 3,
+        *[association(found, counts, len(texts)) for found in neighbours(texts, hasher, other_table=True)],
     ]
     return np.stack(columns, axis=1) * (n_words > 0)[:, None]
 
@@ -124,14 +179,36 @@ def fit_positive_unlabelled(
     return QualityModel(mean, scale, weights)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
         for part in text_slices(batch, "text"):
-            values = text_measures(part.column("text"), hasher)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(list(values), pa.list_(pa.float64()))], ["doc_id", "measures"]
-            )
+            for found in neighbours(part.column("text"), hasher):
+                totals = found.total + (found.first >> TABLE_BITS << TABLE_BITS)
+                slots, n = np.unique(np.concatenate([found.first, found.pair, totals]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], ["slot", "n"])
+
+
+def neighbour_counts(texts: DataFrame) -> np.ndarray:
+    """How often items and pairs of neighbours occur in ``texts`` (text), in two tables of a fixed size."""
+    counts = np.zeros(2 << TABLE_BITS, dtype=np.float32)
+    counted = texts.select("text").mapInArrow(_count_neighbours, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    rows = counted.where("n > 1").select(F.col("slot").cast("int"), F.col("n").cast("float")).toPandas()
+    counts[rows["slot"]] = rows["n"]
+    return counts
+
+
+def _measure(counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                values = text_measures(part.column("text"), hasher, counts.value)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(list(values), pa.list_(pa.float64()))], ["doc_id", "measures"]
+                )
+
+    return measure
 
 
 def _sample(measured: DataFrame) -> np.ndarray:
@@ -148,10 +225,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, learnable: str = "true")
     are learned from and the share of good ones is the class prior. Without any
     good label every score is 0.5. Empty and null texts are scored like any other.
     """
-    measured = stored(docs.select("doc_id", "text").mapInArrow(_measure, "doc_id bigint, measures array<double>"), "text-measures")
     known = trusted.select("doc_id", "quality").where("quality is not null").where(learnable)
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    good = _sample(measured.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id"))
+    good_ids = F.broadcast(hashed_sample(known.where("quality = 1").select("doc_id").distinct(), "doc_id", TRAINING_TEXTS))
+    counts = docs.sparkSession.sparkContext.broadcast(neighbour_counts(docs.select("doc_id", "text").join(good_ids, "doc_id", "left_semi")))
+    measured = stored(docs.select("doc_id", "text").mapInArrow(_measure(counts), "doc_id bigint, measures array<double>"), "text-measures")
+    good = _sample(measured.join(good_ids, "doc_id", "left_semi"))
     if not len(good):
         return measured.select("doc_id", F.lit(0.5).alias("score"), F.lit(0).alias("predicted"))
     model = fit_positive_unlabelled(good, _sample(measured.where(learnable)), prior)
