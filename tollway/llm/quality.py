@@ -32,7 +32,7 @@ from .text_arrays import WordHasher, mix, text_bytes, text_slices
 TRAINING_TEXTS = 10_000
 GOOD_SCORE = 0.7
 # Counts of neighbours in trusted texts are kept in two tables with this many bits of hash.
-TABLE_BITS = 21
+TABLE_BITS = 18
 # An item seen this often is trusted half to tell what follows it; no pair counts for more than the limit.
 PRIOR_COUNT = 5.0
 LIMIT = 3.0
